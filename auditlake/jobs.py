@@ -56,3 +56,49 @@ def pivot_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def financial_performance_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ctx(spark, tables_dir).financial_performance_fact
+
+
+# -- staging -----------------------------------------------------------------------------
+def _ingest(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    from auditlake.plans.staging import ingest
+    from auditlake.session import warehouse_dir
+    from auditlake.sources.feeds import FEEDS
+
+    return ingest(spark, _ctx(spark, tables_dir).raw(feed), FEEDS[feed], warehouse_dir(spark))
+
+
+def ingest_general(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "general")
+
+
+def ingest_financial(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "financial")
+
+
+def ingest_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest(spark, tables_dir, "tax")
+
+
+# -- entities ----------------------------------------------------------------------------
+def latest_report_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.star import latest_report_per_entity as latest
+
+    return latest(_ctx(spark, tables_dir).general)
+
+
+def latest_tax_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.star import latest_tax_per_entity as latest
+
+    return latest(_ctx(spark, tables_dir).tax)
+
+
+def entities_with_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    return _ctx(spark, tables_dir).entity_dim.where(F.col("emtak").isNotNull())
+
+
+def yearly_tax_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import yearly_tax_totals as totals
+
+    return totals(_ctx(spark, tables_dir).tax_fact_rows)
