@@ -102,3 +102,323 @@ def yearly_tax_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     from auditlake.plans.taxes import yearly_tax_totals as totals
 
     return totals(_ctx(spark, tables_dir).tax_fact_rows)
+
+
+# -- feed quality ------------------------------------------------------------------------
+def _raw_feeds(ctx: Filings) -> dict:
+    return {name: ctx.raw(name) for name in ("general", "financial", "tax")}
+
+
+def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.sources.readers import source_files as select
+
+    return select(_ctx(spark, tables_dir).feed_files)
+
+
+def file_name_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import file_name_periods as periods
+
+    return periods(_ctx(spark, tables_dir).feed_files)
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import feed_rejects as rejects
+
+    return rejects(_raw_feeds(_ctx(spark, tables_dir)))
+
+
+def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import load_summary as summary
+
+    return summary(_raw_feeds(_ctx(spark, tables_dir)))
+
+
+def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import duplicate_feed_rows as duplicates
+
+    return duplicates(_raw_feeds(_ctx(spark, tables_dir)))
+
+
+def repeated_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import repeated_report_ids as repeated
+
+    return repeated(_ctx(spark, tables_dir).general)
+
+
+def entity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import entity_coverage as coverage
+
+    ctx = _ctx(spark, tables_dir)
+    return coverage(ctx.general, ctx.tax)
+
+
+def orphan_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import orphan_line_items as orphans
+
+    ctx = _ctx(spark, tables_dir)
+    return orphans(ctx.financial, ctx.general)
+
+
+def late_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import late_line_items as late
+
+    ctx = _ctx(spark, tables_dir)
+    return late(ctx.financial, ctx.general)
+
+
+def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.quality import feed_freshness as freshness
+
+    ctx = _ctx(spark, tables_dir)
+    accepted = {"general": ctx.general, "financial": ctx.financial, "tax": ctx.tax}
+    return freshness(_raw_feeds(ctx), accepted, ctx.feed_files)
+
+
+def element_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from auditlake.plans.star import FINANCIAL_ELEMENTS
+
+    financial = _ctx(spark, tables_dir).financial
+    names = [e for e, _ in FINANCIAL_ELEMENTS]
+    counted = financial.groupBy("year", "element_eng").agg(
+        F.count(F.lit(1)).alias("line_items"), F.count_distinct("report_id").alias("reports")
+    )
+    return counted.withColumn("mapped", F.coalesce(F.col("element_eng").isin(names), F.lit(False)))
+
+
+# -- audit analyses ----------------------------------------------------------------------
+def audit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_trend(spark, _ctx(spark, tables_dir).fy_report_dim)
+
+
+def audit_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir)
+    return audit.audit_by_activity(ctx.fy_report_dim, ctx.entity_dim)
+
+
+def audit_by_activity_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir)
+    return audit.audit_by_activity_asof(ctx.fy_report_dim, ctx.entity_dim, ctx.tax)
+
+
+def audit_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir)
+    return audit.audit_by_county(ctx.fy_report_dim, ctx.entity_dim, ctx.tax)
+
+
+def audit_trend_by_legal_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_trend_by_legal_form(_ctx(spark, tables_dir).general)
+
+
+def audit_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_share_by_category(_ctx(spark, tables_dir).general)
+
+
+def audit_opinion_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_opinion_mix(_ctx(spark, tables_dir).general)
+
+
+def modified_opinion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.modified_opinion_counts(_ctx(spark, tables_dir).general)
+
+
+def first_audit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.first_audit_year(_ctx(spark, tables_dir).fy_report_dim)
+
+
+def audit_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.audit_transitions(_ctx(spark, tables_dir).fy_report_dim)
+
+
+def reports_outside_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.reports_outside_calendar(_ctx(spark, tables_dir).fy_report_dim)
+
+
+def amended_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.amended_reports(_ctx(spark, tables_dir).fy_report_dim)
+
+
+def submission_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.submission_delay_stats(_ctx(spark, tables_dir).fy_report_dim)
+
+
+def submissions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.submissions_by_month(_ctx(spark, tables_dir).general)
+
+
+def entity_counts_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.entity_counts_by_status(_ctx(spark, tables_dir).entity_dim)
+
+
+def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.table_preview(_ctx(spark, tables_dir).fy_report_dim, 20)
+
+
+# -- tax analyses ------------------------------------------------------------------------
+def tax_totals_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import tax_totals_by_quarter as totals
+
+    return totals(_ctx(spark, tables_dir).tax_fact_rows)
+
+
+def tax_totals_by_activity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import tax_totals_by_activity_year as totals
+
+    ctx = _ctx(spark, tables_dir)
+    return totals(ctx.tax_fact_rows, ctx.entity_dim)
+
+
+def labour_tax_per_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import labour_tax_per_employee as per_employee
+
+    ctx = _ctx(spark, tables_dir)
+    return per_employee(ctx.tax_fact_rows, ctx.entity_dim)
+
+
+def quarterly_tax_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import quarterly_tax_by_county as by_county
+
+    return by_county(_ctx(spark, tables_dir).tax)
+
+
+def revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import revenue_growth as growth
+
+    return growth(_ctx(spark, tables_dir).tax_fact_rows)
+
+
+def top_entities_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import top_entities_by_revenue as top
+
+    return top(_ctx(spark, tables_dir).tax_fact_rows, 10)
+
+
+def vat_registration_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import vat_registration_share as share
+
+    return share(_ctx(spark, tables_dir).tax)
+
+
+def approx_entities_per_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import approx_entities_per_quarter as approx
+
+    return approx(_ctx(spark, tables_dir).tax)
+
+
+def revenue_quantiles_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import revenue_quantiles_by_activity as quantiles
+
+    ctx = _ctx(spark, tables_dir)
+    return quantiles(ctx.tax_fact_rows, ctx.entity_dim)
+
+
+def element_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.star import FINANCIAL_ELEMENTS
+    from auditlake.plans.taxes import element_value_quantiles as quantiles
+
+    return quantiles(_ctx(spark, tables_dir).financial, [e for e, _ in FINANCIAL_ELEMENTS])
+
+
+def entity_emtak_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import entity_emtak_changes as changes
+
+    return changes(_ctx(spark, tables_dir).tax)
+
+
+def entity_quarter_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import entity_quarter_gaps as gaps
+
+    return gaps(_ctx(spark, tables_dir).tax_fact_rows)
+
+
+def tax_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import tax_latest_delivery as latest
+
+    ctx = _ctx(spark, tables_dir)
+    return latest(ctx.tax, ctx.feed_files)
+
+
+def tax_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.taxes import tax_restatements as restatements
+
+    ctx = _ctx(spark, tables_dir)
+    return restatements(ctx.tax, ctx.feed_files)
+
+
+# -- financial analyses ------------------------------------------------------------------
+def financial_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.financials import financial_ratios as ratios
+
+    return ratios(_ctx(spark, tables_dir).financial_rows)
+
+
+def financials_by_activity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.financials import financials_by_activity_year as by_activity
+
+    ctx = _ctx(spark, tables_dir)
+    return by_activity(ctx.financial_rows, ctx.fy_report_dim, ctx.entity_dim)
+
+
+def negative_equity_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.financials import negative_equity_entities as negative
+
+    ctx = _ctx(spark, tables_dir)
+    return negative(ctx.financial_rows, ctx.fy_report_dim)
+
+
+def revenue_tax_vs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.financials import revenue_tax_vs_report as compare
+
+    ctx = _ctx(spark, tables_dir)
+    return compare(ctx.financial_rows, ctx.fy_report_dim, ctx.tax_fact_rows)
+
+
+def audited_without_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.financials import audited_without_financials as without
+
+    ctx = _ctx(spark, tables_dir)
+    return without(ctx.fy_report_dim, ctx.financial)
+
+
+def missing_annual_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.financials import missing_annual_reports as missing
+
+    ctx = _ctx(spark, tables_dir)
+    return missing(ctx.tax_fact_rows, ctx.fy_report_dim)
+
+
+def entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.financials import entity_profile as profile
+
+    ctx = _ctx(spark, tables_dir)
+    return profile(ctx.entity_dim, ctx.fy_report_dim, ctx.tax_fact_rows, ctx.financial_rows)
+
+
+# -- audit prediction --------------------------------------------------------------------
+def audit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.prediction import audit_features as features
+
+    ctx = _ctx(spark, tables_dir)
+    return features(ctx.tax_fact_rows, ctx.fy_report_dim, 3)
+
+
+def audit_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans import prediction
+
+    ctx = _ctx(spark, tables_dir)
+    return prediction.audit_prediction(prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3), 2023)
+
+
+def audit_prediction_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans import prediction
+
+    ctx = _ctx(spark, tables_dir)
+    return prediction.audit_prediction_by_k(ctx.tax_fact_rows, ctx.fy_report_dim, 2023)
+
+
+def audit_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans import prediction
+
+    ctx = _ctx(spark, tables_dir)
+    return prediction.audit_risk_scores(prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3), 2024, 2023)

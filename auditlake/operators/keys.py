@@ -46,3 +46,17 @@ def with_row_numbers(df: DataFrame, order: list[Column], name: str) -> DataFrame
     numbered = placed.join(F.broadcast(offsets), part == F.col("_part"))
     key = (F.col("_offset") + index + 1).cast("bigint").alias(name)
     return numbered.select(key, *[F.col(c) for c in df.columns])
+
+
+def rank_descending(df: DataFrame, value: str, name: str, tie_order: list[str]) -> DataFrame:
+    """Add ``name`` = 1 + the number of rows with a strictly greater ``value``.
+
+    Rows are numbered in descending ``value`` order (``tie_order`` makes the
+    order total) with ``with_row_numbers``; each distinct value's smallest
+    number is its rank.  Nothing is ranked in a single task.
+    """
+    order = [F.col(value).desc_nulls_last()] + asc_nulls_last(tie_order)
+    numbered = with_row_numbers(df, order, "_n")
+    firsts = numbered.groupBy(value).agg(F.min("_n").alias("_first"))
+    ranked = numbered.join(firsts, numbered[value].eqNullSafe(firsts[value]), "inner").drop(firsts[value])
+    return ranked.select(*[F.col(c) for c in df.columns], F.col("_first").cast("int").alias(name))

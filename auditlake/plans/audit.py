@@ -246,3 +246,53 @@ def audit_transitions(reports: DataFrame) -> DataFrame:
         "fiscal_year",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("became", "stopped", "stayed")],
     )
+
+
+# -- report-level summaries -----------------------------------------------------------
+def reports_outside_calendar(reports: DataFrame) -> DataFrame:
+    """Reports whose fiscal year has no calendar key, per fiscal year."""
+    return reports.where(F.col("fiscal_year_id").isNull()).groupBy("fiscal_year").agg(F.count(F.lit(1)).alias("reports"))
+
+
+def amended_reports(reports: DataFrame) -> DataFrame:
+    """Entity-years with at least two distinct report ids."""
+    known = reports.where(F.col("fiscal_year").isNotNull() & F.col("fy_report_id").isNotNull())
+    counted = known.groupBy("entity_id", "fiscal_year").agg(F.count_distinct("fy_report_id").alias("reports"))
+    return counted.where(F.col("reports") >= 2)
+
+
+def submission_delay_stats(reports: DataFrame) -> DataFrame:
+    """Days from period end to submission per fiscal year: count, min, max, mean."""
+    known = reports.where(F.col("fiscal_year").isNotNull() & F.col("period_end").isNotNull() & F.col("submission_date").isNotNull())
+    delay = F.datediff("submission_date", "period_end")
+    return known.groupBy("fiscal_year").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.min(delay).cast("int").alias("min_days"),
+        F.max(delay).cast("int").alias("max_days"),
+        F.avg(delay).alias("avg_days"),
+    )
+
+
+def submissions_by_month(general: DataFrame) -> DataFrame:
+    """Submissions per calendar month, audited ones, and those for old fiscal years."""
+    rows = general.where(F.col("submission_date").isNotNull())
+    year = F.year("submission_date")
+    late = F.col("fiscal_year").isNotNull() & (F.col("fiscal_year") < year - 1)
+    return rows.groupBy(year.alias("year"), F.month("submission_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(F.col("audited") == AUDITED_LABEL, 1)).alias("audited_reports"),
+        F.count(F.when(late, 1)).alias("late_fiscal"),
+    )
+
+
+def entity_counts_by_status(entities: DataFrame) -> DataFrame:
+    """Entities per status and legal form."""
+    return entities.groupBy("status", "legal_form").agg(F.count(F.lit(1)).alias("entities"))
+
+
+def table_preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """First ``n`` rows ordered by every column, ascending with NULLs last.
+
+    Planned as a top-k (per-partition take, then merge), not a full sort.
+    """
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]).limit(n)

@@ -86,4 +86,6 @@ def source_files(listing: DataFrame) -> DataFrame:
     Names that break the period rules are still selected; the ingest jobs
     check them and fail.  Columns of the listing are kept unchanged.
     """
-    return listing.where(F.col("path").endswith(".csv"))
+    columns = ["feed", "path", "size_bytes", "modified_at"]
+    ordered = [c for c in columns if c in listing.columns] + [c for c in listing.columns if c not in columns]
+    return listing.where(F.col("path").endswith(".csv")).select(*ordered)
