@@ -422,3 +422,35 @@ def audit_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ctx = _ctx(spark, tables_dir)
     return prediction.audit_risk_scores(prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3), 2024, 2023)
+
+
+# -- writing jobs ------------------------------------------------------------------------
+def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.plans.warehouse import build_warehouse as build
+    from auditlake.session import warehouse_dir
+
+    return build(spark, _raw_feeds(_ctx(spark, tables_dir)), warehouse_dir(spark))
+
+
+def publish_audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish audit counts into the collection held by ``published_counts``.
+
+    The counts hop through a CSV export with a header and are read back by
+    column name; the collection after the upsert is written as JSON under the
+    warehouse and returned.
+    """
+    from auditlake.session import warehouse_dir
+
+    ctx = _ctx(spark, tables_dir)
+    root = warehouse_dir(spark)
+    return audit.publish_audit_documents(
+        spark, ctx.general, ctx.published_counts, f"{root}/exports/audit_counts_csv", f"{root}/published/aggregates"
+    )
+
+
+def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from auditlake.session import warehouse_dir
+    from auditlake.sources.archive import archive_summary
+
+    ctx = _ctx(spark, tables_dir)
+    return archive_summary(spark, _raw_feeds(ctx), ctx.feed_files, f"{warehouse_dir(spark)}/archive")
