@@ -24,3 +24,9 @@ def reference_sql(name: str) -> str:
     base = (_DIR / "_base.sql").read_text()
     body = (_DIR / f"{name}.sql").read_text().strip().rstrip(";")
     return f"WITH\n{base}\nSELECT * FROM (\n{body}\n) AS result"
+
+
+def with_shared_relations(body: str) -> str:
+    """Complete statement for a query body kept outside this folder."""
+    base = (_DIR / "_base.sql").read_text()
+    return f"WITH\n{base}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS result"

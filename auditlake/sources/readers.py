@@ -21,21 +21,33 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def _folder_uri(spark: SparkSession, folder: str) -> str:
-    """Fully qualified URI of a folder, as Spark reports file paths."""
+def _folder_path(spark: SparkSession, folder: str) -> str:
+    """Decoded path component of a folder, as qualified by its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hadoop_path).toUri().toString().rstrip("/")
+    return fs.makeQualified(hadoop_path).toUri().getPath().rstrip("/")
+
+
+def _decoded_path(uri):
+    """Path component of a file URI column, percent-decoded.
+
+    ``url_decode`` turns "+" into a space, so literal plus signs are protected first.
+    """
+    without_scheme = F.regexp_replace(uri, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    return F.url_decode(F.regexp_replace(without_scheme, r"\+", "%2B"))
+
+
+def relative_to(spark: SparkSession, folder: str, uri):
+    """Column with the path of ``uri`` relative to ``folder``."""
+    root = _folder_path(spark, folder) + "/"
+    path = _decoded_path(uri)
+    return F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
 
 
 def relative_source_file(spark: SparkSession, folder: str):
     """Column with the feed-relative, percent-decoded path of each row's file."""
-    prefix = _folder_uri(spark, folder) + "/"
-    path = F.col("_metadata.file_path")
-    relative = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 20)).otherwise(path)
-    # url_decode turns "+" into a space, so protect literal plus signs first.
-    return F.url_decode(F.regexp_replace(relative, r"\+", "%2B"))
+    return relative_to(spark, folder, F.col("_metadata.file_path"))
 
 
 def read_feed_csv(spark: SparkSession, folder: str, spec: FeedSpec, options: dict | None = None) -> DataFrame:
@@ -71,10 +83,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
         .select("path", "length", "modificationTime")
     )
-    prefix = _folder_uri(spark, folder) + "/"
-    rel = F.when(F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 20)).otherwise(F.col("path"))
     return listing.select(
-        F.url_decode(F.regexp_replace(rel, r"\+", "%2B")).alias("path"),
+        relative_to(spark, folder, F.col("path")).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )
