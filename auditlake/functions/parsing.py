@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, digits, optional decimal fraction; the integer part is group 1.
-WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+# Optional sign, digits and an optional decimal fraction.
+WHOLE_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -25,10 +25,11 @@ def parse_whole_number(text: Column, dtype: str) -> tuple[Column, Column]:
     ``dtype``, is not ok.  Returns ``(value, ok)``.
     """
     trimmed = F.trim(text)
-    blank = text.isNull() | (trimmed == "")
-    integer_part = F.regexp_extract(trimmed, WHOLE_NUMBER, 1)
-    value = F.when(blank, F.lit(None).cast(dtype)).otherwise(integer_part.try_cast(dtype))
-    ok = blank | value.isNotNull()
+    # The pattern check is a cheap match; the integer part is the text before "."
+    # (truncation toward zero), and a value outside ``dtype`` casts to NULL.
+    integer_part = F.substring_index(trimmed, ".", 1)
+    value = F.when(trimmed.rlike(WHOLE_NUMBER), integer_part.try_cast(dtype))
+    ok = value.isNotNull() | text.isNull() | (trimmed == "")
     return value, ok
 
 

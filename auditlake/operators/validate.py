@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.parsing import parse_field
 from auditlake.functions.periods import fail_when_null, financial_year, tax_year_quarter
 from auditlake.sources.feeds import SOURCE_FILE, FeedSpec
+from auditlake.operators.lookup import bounded_broadcast
 from auditlake.sources.readers import CORRUPT
 
 REASON = "reason"
@@ -39,24 +40,39 @@ def reject_reason(raw: DataFrame, spec: FeedSpec) -> Column:
     return F.coalesce(*checks)
 
 
-def period_columns(spec: FeedSpec) -> list[Column]:
-    """Year (and quarter) from the file name; a name without one fails the job."""
+# Distinct files of one feed are broadcast below this many; beyond it the join shuffles.
+MAX_BROADCAST_FILES = 200_000
+
+
+def file_periods(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """``source_file`` and the period its name gives, one row per distinct file.
+
+    File names are parsed once per file, not once per row.  A name without a
+    valid period fails the job.
+    """
+    files = selected_rows(raw).select(SOURCE_FILE).distinct()
     path = F.col(SOURCE_FILE)
     if spec.period == "year":
         year = financial_year(path)
-        return [fail_when_null(year, F.concat(F.lit("file name without a year: "), path)).alias("year")]
-    if spec.period == "year_quarter":
-        year, quarter = tax_year_quarter(path)
-        message = F.concat(F.lit("file name without a valid year and quarter: "), path)
-        return [fail_when_null(year, message).alias("year"), fail_when_null(quarter, message).alias("quarter")]
-    return []
+        return files.select(SOURCE_FILE, fail_when_null(year, F.concat(F.lit("file name without a year: "), path)).alias("year"))
+    year, quarter = tax_year_quarter(path)
+    message = F.concat(F.lit("file name without a valid year and quarter: "), path)
+    checked = files.select(SOURCE_FILE, F.struct(year.alias("year"), quarter.alias("quarter")).alias("p"))
+    return checked.select(
+        SOURCE_FILE,
+        fail_when_null(F.col("p.year"), message).alias("year"),
+        fail_when_null(F.col("p.quarter"), message).alias("quarter"),
+    )
 
 
 def accepted_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed rows that pass validation, in the staging column order."""
     typed = [parse_field(F.col(name), dtype)[0].alias(name) for name, dtype in spec.fields]
-    rows = selected_rows(raw).where(reject_reason(raw, spec).isNull())
-    return rows.select(*typed, *period_columns(spec), F.col(SOURCE_FILE))
+    rows = selected_rows(raw).where(reject_reason(raw, spec).isNull()).select(*typed, F.col(SOURCE_FILE))
+    if spec.period == "none":
+        return rows
+    periods = bounded_broadcast(file_periods(raw, spec), MAX_BROADCAST_FILES)
+    return rows.join(periods, SOURCE_FILE, "inner").select(*spec.staged_columns())
 
 
 def rejected_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -85,26 +101,3 @@ def outcome_counts(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
-def bad_file_names(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Distinct selected source files whose names give no period."""
-    from auditlake.functions.periods import financial_year as fy
-
-    files = selected_rows(raw).select(SOURCE_FILE).distinct()
-    path = F.col(SOURCE_FILE)
-    if spec.period == "year":
-        return files.where(fy(path).isNull())
-    if spec.period == "year_quarter":
-        year, _ = tax_year_quarter(path)
-        return files.where(year.isNull())
-    return files.limit(0)
-
-
-def check_file_names(raw: DataFrame, spec: FeedSpec) -> None:
-    """Fail before any write when a selected file name carries no valid period.
-
-    Only the ``source_file`` column is scanned and at most ten offending names
-    reach the driver.
-    """
-    bad = [r[0] for r in bad_file_names(raw, spec).limit(10).collect()]
-    if bad:
-        raise ValueError(f"{spec.name} feed: file names without a valid period: {bad}")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.keys import rank_descending
 from auditlake.plans.audit import entity_years
+from auditlake.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -108,15 +109,28 @@ def evaluate(scores: DataFrame) -> dict:
     return out
 
 
-def audit_prediction(features: DataFrame, test_year: int = 2023) -> DataFrame:
-    """Train on labelled years before ``test_year``; score its labelled rows.
-
-    The area under the precision-recall curve of the test year is logged.
-    """
+def predict_and_evaluate(features: DataFrame, test_year: int = 2023) -> tuple[DataFrame, dict]:
+    """Train on labelled years before ``test_year``, score its labelled rows, evaluate."""
     labelled = features.where(F.col("label").isNotNull())
     model = fit_audit_model(labelled.where(F.col("year") < test_year))
-    scores = score(model, labelled.where(F.col("year") == test_year))
-    log.info("audit prediction %s: %s", test_year, evaluate(scores))
+    scores = score(model, labelled.where(F.col("year") == test_year)).checkpoint(eager=True)
+    metrics = evaluate(scores)
+    log.info("audit prediction %s: %s", test_year, metrics)
+    return scores, metrics
+
+
+def materialised(features: DataFrame) -> DataFrame:
+    """Cut the feature table's lineage once; training reads it several times.
+
+    The table holds one row per entity and year, far fewer than the feeds.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    return features.checkpoint(eager=True)
+
+
+def audit_prediction(features: DataFrame, test_year: int = 2023) -> DataFrame:
+    """Scores of the test year; the area under the precision-recall curve is logged."""
+    scores, _ = predict_and_evaluate(materialised(features), test_year)
     return scores
 
 
@@ -125,8 +139,7 @@ def audit_prediction_by_k(tax_fact: DataFrame, reports: DataFrame, test_year: in
     spark = tax_fact.sparkSession
     rows = []
     for k in (1, 2, 3):
-        scores = audit_prediction(audit_features(tax_fact, reports, k), test_year)
-        m = evaluate(scores)
+        _, m = predict_and_evaluate(materialised(audit_features(tax_fact, reports, k)), test_year)
         rows.append((k, m["test_rows"], m["positives"], m["auprc"], m["auroc"]))
     return spark.createDataFrame(rows, "k int, test_rows bigint, positives bigint, auprc double, auroc double")
 
@@ -136,6 +149,7 @@ def audit_risk_scores(features: DataFrame, year: int = 2024, last_train_year: in
 
     ``rank`` is 1 + the number of entities with a strictly greater score.
     """
+    features = materialised(features)
     labelled = features.where(F.col("label").isNotNull() & (F.col("year") <= last_train_year))
     model = fit_audit_model(labelled)
     scores = score(model, features.where(F.col("year") == year)).select("entity_id", "year", "score")

@@ -66,13 +66,27 @@ def _write_by_file(df: DataFrame, path: str) -> None:
     )
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def _register(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+    """Name ``path`` as external table ``name``; an existing name is re-pointed.
+
+    Dropping an external table removes only the catalog entry, never files.
+    """
     namespace = name.split(".")[0]
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    if spark.catalog.tableExists(name):
+        location = _location(spark, name) or ""
+        if location.rstrip("/").split(":", 1)[-1].lstrip("/") != path.rstrip("/").split(":", 1)[-1].lstrip("/"):
+            spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({SOURCE_FILE}) LOCATION '{path}'"
     )
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
 
 

@@ -172,13 +172,17 @@ def _arrivals(tax: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def tax_latest_delivery(tax: DataFrame, listing: DataFrame) -> DataFrame:
-    """Tax rows with each entity quarter taken only from its latest delivered file."""
+    """Tax rows with each entity quarter taken only from its latest delivered file.
+
+    One pass: the latest (arrival, path) is found per entity quarter with a
+    window over that key, whose groups hold one row per delivery and repeat.
+    """
+    from pyspark.sql import Window
+
     rows = _arrivals(tax, listing)
-    key = ["reg_code", "year", "quarter"]
-    latest = rows.groupBy(*key).agg(F.max(F.struct("modified_at", "source_file")).alias("w"))
-    winners = latest.select(*key, F.col("w.source_file").alias("source_file"))
-    rows_with_key = tax.where(F.col("reg_code").isNotNull())
-    kept = rows_with_key.join(winners, key + ["source_file"], "left_semi")
+    key = Window.partitionBy("reg_code", "year", "quarter")
+    latest = F.max(F.struct("modified_at", "source_file")).over(key)
+    kept = rows.withColumn("_latest", latest).where(F.col("_latest.source_file") == F.col("source_file"))
     return kept.select(*tax.columns).distinct()
 
 
