@@ -65,12 +65,32 @@ def file_periods(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def period_columns(spec: FeedSpec) -> list[Column]:
+    """Year (and quarter) from each row's file name; a name without one fails the job.
+
+    Used on streams, where each micro-batch holds a few new files and a
+    per-file lookup would be a join of the stream with itself.
+    """
+    path = F.col(SOURCE_FILE)
+    if spec.period == "year":
+        year = financial_year(path)
+        return [fail_when_null(year, F.concat(F.lit("file name without a year: "), path)).alias("year")]
+    if spec.period == "year_quarter":
+        year, quarter = tax_year_quarter(path)
+        message = F.concat(F.lit("file name without a valid year and quarter: "), path)
+        return [fail_when_null(year, message).alias("year"), fail_when_null(quarter, message).alias("quarter")]
+    return []
+
+
 def accepted_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Typed rows that pass validation, in the staging column order."""
     typed = [parse_field(F.col(name), dtype)[0].alias(name) for name, dtype in spec.fields]
-    rows = selected_rows(raw).where(reject_reason(raw, spec).isNull()).select(*typed, F.col(SOURCE_FILE))
+    rows = selected_rows(raw).where(reject_reason(raw, spec).isNull())
     if spec.period == "none":
-        return rows
+        return rows.select(*typed, F.col(SOURCE_FILE))
+    if raw.isStreaming:
+        return rows.select(*typed, *period_columns(spec), F.col(SOURCE_FILE))
+    rows = rows.select(*typed, F.col(SOURCE_FILE))
     periods = bounded_broadcast(file_periods(raw, spec), MAX_BROADCAST_FILES)
     return rows.join(periods, SOURCE_FILE, "inner").select(*spec.staged_columns())
 
