@@ -58,8 +58,15 @@ def feed_files(raw: DataFrame, spec: FeedSpec) -> list[str]:
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by ``source_file``, replacing only those partitions.
+
+    The rebalance hint shuffles rows by file so each file's partition is
+    written by few tasks (no small-file explosion), while adaptive execution
+    splits a file that holds a large share of all rows across several tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", SOURCE_FILE)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SOURCE_FILE)
         .parquet(path)

@@ -187,32 +187,48 @@ def tax_latest_delivery(tax: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def tax_restatements(tax: DataFrame, listing: DataFrame) -> DataFrame:
-    """Measures that changed between the earliest and latest delivery of an entity quarter."""
+    """Measures that changed between the earliest and latest delivery of an entity quarter.
+
+    One pass over the staged rows: distinct rows per (key, file), then windows
+    over the key (a handful of deliveries each) pick the first and last file,
+    and one aggregate per key puts the two versions side by side.  Keys with
+    more than one distinct row in either file are left out.
+    """
+    from pyspark.sql import Window
+
     measures = ["state_taxes", "employee_taxes", "revenue", "employees"]
     key = ["reg_code", "year", "quarter"]
     rows = _arrivals(tax, listing).distinct()
     per_file = rows.groupBy(*key, "source_file", "modified_at").agg(
-        F.count(F.lit(1)).alias("versions"), *[F.first(m).alias(m) for m in measures]
+        F.count(F.lit(1)).alias("versions"), F.first(F.struct(*measures)).alias("m")
+    )
+    over_key = Window.partitionBy(*key)
+    delivery = F.struct("modified_at", "source_file")
+    marked = (
+        per_file.withColumn("files", F.count(F.lit(1)).over(over_key))
+        .withColumn("first", F.min(delivery).over(over_key))
+        .withColumn("last", F.max(delivery).over(over_key))
+        .where(F.col("files") > 1)
     )
-    ends = per_file.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("files"),
-        F.min(F.struct("modified_at", "source_file")).alias("first"),
-        F.max(F.struct("modified_at", "source_file")).alias("last"),
-    ).where(F.col("files") > 1)
-    old = per_file.select(*key, F.col("source_file").alias("old_file"), F.col("versions").alias("old_versions"), *[F.col(m).alias(f"old_{m}") for m in measures])
-    new = per_file.select(*key, F.col("source_file").alias("new_file"), F.col("versions").alias("new_versions"), *[F.col(m).alias(f"new_{m}") for m in measures])
-    pairs = (
-        ends.select(*key, F.col("first.source_file").alias("old_file"), F.col("last.source_file").alias("new_file"))
-        .join(old, key + ["old_file"])
-        .join(new, key + ["new_file"])
-        .where((F.col("old_versions") == 1) & (F.col("new_versions") == 1))
+    is_first = F.col("source_file") == F.col("first.source_file")
+    is_last = F.col("source_file") == F.col("last.source_file")
+    ends = marked.where(is_first | is_last).groupBy(*key).agg(
+        F.max(F.when(is_first, F.struct(F.col("versions"), F.col("source_file"), F.col("m")))).alias("old"),
+        F.max(F.when(is_last, F.struct(F.col("versions"), F.col("source_file"), F.col("m")))).alias("new"),
     )
-    long = pairs.select(
-        *key, "old_file", "new_file",
+    single = ends.where((F.col("old.versions") == 1) & (F.col("new.versions") == 1))
+    long = single.select(
+        *key,
+        F.col("old.source_file").alias("old_file"),
+        F.col("new.source_file").alias("new_file"),
         F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), F.col(f"old_{m}").cast("bigint").alias("old_value"), F.col(f"new_{m}").cast("bigint").alias("new_value"))
+            F.struct(
+                F.lit(m).alias("measure"),
+                F.col(f"old.m.{m}").cast("bigint").alias("old_value"),
+                F.col(f"new.m.{m}").cast("bigint").alias("new_value"),
+            )
             for m in measures
-        ])).alias("m"),
+        ])).alias("c"),
     )
-    changed = long.where(~F.col("m.old_value").eqNullSafe(F.col("m.new_value")))
-    return changed.select(*key, "m.measure", "m.old_value", "m.new_value", "old_file", "new_file")
+    changed = long.where(~F.col("c.old_value").eqNullSafe(F.col("c.new_value")))
+    return changed.select(*key, "c.measure", "c.old_value", "c.new_value", "old_file", "new_file")
