@@ -2,9 +2,9 @@
 
 A global ``row_number()`` moves every row into one task.  Instead the rows are
 range-partitioned and sorted by the order columns, each row records its
-partition and position, and the result is checkpointed so that the sampled
-range boundaries and positions cannot change on a recomputation (or after an
-executor is lost).  Partition sizes - one row per partition, a bound set by
+partition and position, and the result is written to the checkpoint folder
+so that the sampled range boundaries and positions cannot change on a
+recomputation (or after an executor is lost).  Partition sizes - one row per partition, a bound set by
 the partition count, not the data - are turned into offsets and broadcast.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.session import ensure_checkpoint_dir
+from auditlake.session import materialize
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 _MAX_PARTITIONS = 1 << 20
@@ -30,17 +30,15 @@ def with_row_numbers(df: DataFrame, order: list[Column], name: str) -> DataFrame
     ``order`` must be total up to rows that are equal in every output column,
     so that the numbering is reproducible for the same input.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     position = "_row_position"
-    placed = df.orderBy(*order).withColumn(position, F.monotonically_increasing_id())
-    placed = placed.checkpoint(eager=True)
-    partitions = placed.rdd.getNumPartitions()
-    if partitions > _MAX_PARTITIONS:
-        raise ValueError(f"too many partitions to broadcast their offsets: {partitions}")
+    placed = materialize(df.orderBy(*order).withColumn(position, F.monotonically_increasing_id()), name)
 
     part = F.shiftright(F.col(position), _POSITION_BITS)
     index = F.col(position).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per written partition of the sort: bounded by the partition count.
+    if sizes.limit(_MAX_PARTITIONS + 1).count() > _MAX_PARTITIONS:
+        raise ValueError("too many sort partitions to broadcast their offsets")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     numbered = placed.join(F.broadcast(offsets), part == F.col("_part"))

@@ -72,17 +72,26 @@ def read_counts_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("fiscal_year"), F.col("audited"), F.col("count").cast("bigint").alias("count"))
 
 
-def publish_audit_documents(spark: SparkSession, general: DataFrame, existing: DataFrame, export_path: str, collection_path: str) -> DataFrame:
-    """Count, hop through CSV, upsert into the collection and write it as JSON.
+def publish_audit_documents(
+    spark: SparkSession,
+    general: DataFrame,
+    existing: DataFrame,
+    export_path: str,
+    collection_path: str,
+    collection_format: str = "json",
+) -> DataFrame:
+    """Count, hop through CSV, upsert into the collection and write it.
 
     ``existing`` is the collection before publishing and must not be read from
-    ``collection_path``.  Returns the collection as written.
+    ``collection_path``.  ``collection_format`` is any Spark data source that
+    holds ``_id, value`` documents (JSON by default).  Returns the collection
+    as written.
     """
     export_counts_csv(audit_counts(general), export_path)
     documents = audit_documents(read_counts_csv(spark, export_path))
     merged = upsert_documents(documents, existing)
-    merged.write.mode("overwrite").json(collection_path)
-    return spark.read.schema("_id string, value string").json(collection_path)
+    merged.write.mode("overwrite").format(collection_format).save(collection_path)
+    return spark.read.schema("_id string, value string").format(collection_format).load(collection_path)
 
 
 # -- entity-year audit table -------------------------------------------------------

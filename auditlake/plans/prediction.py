@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.keys import rank_descending
 from auditlake.plans.audit import entity_years
-from auditlake.session import ensure_checkpoint_dir
+from auditlake.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +113,7 @@ def predict_and_evaluate(features: DataFrame, test_year: int = 2023) -> tuple[Da
     """Train on labelled years before ``test_year``, score its labelled rows, evaluate."""
     labelled = features.where(F.col("label").isNotNull())
     model = fit_audit_model(labelled.where(F.col("year") < test_year))
-    scores = score(model, labelled.where(F.col("year") == test_year)).checkpoint(eager=True)
+    scores = materialize(score(model, labelled.where(F.col("year") == test_year)), "audit_scores")
     metrics = evaluate(scores)
     log.info("audit prediction %s: %s", test_year, metrics)
     return scores, metrics
@@ -124,8 +124,7 @@ def materialised(features: DataFrame) -> DataFrame:
 
     The table holds one row per entity and year, far fewer than the feeds.
     """
-    ensure_checkpoint_dir(features.sparkSession)
-    return features.checkpoint(eager=True)
+    return materialize(features, "audit_features")
 
 
 def audit_prediction(features: DataFrame, test_year: int = 2023) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution coalesces small
 # shuffle partitions and splits skewed ones (hot registry codes and reports).
@@ -35,3 +35,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """The session's warehouse directory, where staging and star tables live."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``: later actions read the written
+    rows, so nothing nondeterministic (sampled range boundaries, row
+    positions) is recomputed, and a lost executor costs a re-read rather than
+    a recomputation.  Unlike an RDD checkpoint the table is columnar and
+    carries size statistics, so joins against it are planned with its real
+    size.  Each call writes a new folder.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{folder}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -46,7 +46,7 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
-def assert_same(spark_df, duck_rel, columns_only=False):
+def assert_same(spark_df, duck_rel):
     cols = list(duck_rel.columns)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = sorted(rows_of_spark(spark_df), key=_key)
