@@ -13,6 +13,7 @@ from auditlake.sources.readers import list_files, read_feed_csv, source_files
 
 DIRTY = FeedSpec(name="dirty", table="dirty", fields=(("k", "string"), ("v", "bigint"), ("w", "string")), period="none", csv_options=DEFAULT_CSV)
 
+# A made-up CSV file with deliberately broken lines.
 DIRTY_LINES = [
     "k;v;w",
     "a;1;x",

@@ -30,6 +30,7 @@ def tax_row(reg_code, name, emtak, revenue, year, quarter):
 
 @pytest.fixture(scope="module")
 def filings(spark):
+    # Made-up reports, tax rows and line items for the test.
     general = [
         general_row("R1", "100", "OU", "active", "2022", "2023-06-30", "Ei"),
         general_row("R2", "100", "AS", "active", "2023", "2024-06-28", "Jah"),
