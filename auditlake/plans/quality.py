@@ -65,13 +65,32 @@ def load_summary(raw_feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Hashes of repeated lines are broadcast below this many; beyond it the semi-join shuffles.
+CANDIDATE_MAX_ROWS = 5_000_000
+
+
+def repeated_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Groups of rows equal in every column (NULL equal to NULL) with ``copies`` > 1.
+
+    Exact, in two phases: a 64-bit hash of each row is counted first, which
+    shuffles only hashes; then only rows whose hash occurs more than once are
+    grouped by their full columns, so a hash collision cannot merge different
+    rows.  The whole feed is never shuffled with all its columns.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in columns])
+    hashed = raw.select(*columns).withColumn("_h", row_hash)
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("_h")
+    candidates = hashed.join(bounded_broadcast(repeated, CANDIDATE_MAX_ROWS), "_h", "left_semi")
+    groups = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") > 1)
+
+
 def duplicate_feed_rows(raw_feeds: dict[str, DataFrame]) -> DataFrame:
     """Lines delivered more than once verbatim (every column equal, NULL equal to NULL)."""
     parts = []
     for name in ("general", "financial", "tax"):
-        raw = raw_feeds[name]
         columns = FEEDS[name].columns + [SOURCE_FILE]
-        groups = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+        groups = repeated_lines(raw_feeds[name], columns)
         parts.append(groups.select(F.lit(name).alias("feed"), SOURCE_FILE, F.col(FEEDS[name].first_column).alias("first_value"), "copies"))
     return reduce(DataFrame.unionByName, parts)
 
