@@ -95,6 +95,39 @@ def accepted_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     return rows.join(periods, SOURCE_FILE, "inner").select(*spec.staged_columns())
 
 
+OUTCOME = "outcome"
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def validated_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Every selected row once, typed, with its outcome: one pass for both tables.
+
+    Columns: the staging columns (typed fields, period, ``source_file``), then
+    ``feed``, ``reason`` and ``raw_text`` (both NULL on accepted rows) and
+    ``outcome`` (``accepted`` or ``rejected``).  Typed fields of a rejected row
+    are not meaningful; only its reason and original text are kept for it.
+    """
+    reason = reject_reason(raw, spec)
+    texts = [F.col(c) for c in spec.columns] + ([F.col(CORRUPT)] if CORRUPT in raw.columns else [])
+    raw_text = F.to_json(F.struct(*texts), {"ignoreNullFields": "false"})
+    typed = [parse_field(F.col(name), dtype)[0].alias(name) for name, dtype in spec.fields]
+    rows = selected_rows(raw).withColumn(REASON, reason).select(
+        *typed,
+        F.col(SOURCE_FILE),
+        F.lit(spec.name).alias("feed"),
+        F.col(REASON),
+        F.when(F.col(REASON).isNotNull(), raw_text).alias("raw_text"),
+        F.when(F.col(REASON).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias(OUTCOME),
+    )
+    tail = ["feed", REASON, "raw_text", OUTCOME]
+    if spec.period == "none":
+        return rows.select(*spec.staged_columns(), *tail)
+    if raw.isStreaming:
+        return rows.select(*spec.columns, *period_columns(spec), SOURCE_FILE, *tail)
+    periods = bounded_broadcast(file_periods(raw, spec), MAX_BROADCAST_FILES)
+    return rows.join(periods, SOURCE_FILE, "inner").select(*spec.staged_columns(), *tail)
+
+
 def rejected_rows(raw: DataFrame, spec: FeedSpec) -> DataFrame:
     """Rows that fail validation: feed, source_file, reason and the original text.
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from auditlake.functions.periods import financial_year, tax_year_quarter
-from auditlake.operators.validate import accepted_rows, rejected_rows, selected_rows
+from auditlake.operators.validate import ACCEPTED, OUTCOME, REJECTED, selected_rows, validated_rows
 from auditlake.sources.feeds import SOURCE_FILE, FeedSpec
 
 STAGING = "staging"
@@ -57,20 +57,13 @@ def feed_files(raw: DataFrame, spec: FeedSpec) -> list[str]:
     return sorted(r[0] for r in files)
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by ``source_file``, replacing only those partitions.
-
-    The rebalance hint shuffles rows by file so each file's partition is
-    written by few tasks (no small-file explosion), while adaptive execution
-    splits a file that holds a large share of all rows across several tasks.
-    """
-    (
-        df.hint("rebalance", SOURCE_FILE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SOURCE_FILE)
-        .parquet(path)
-    )
+def _ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` when missing, so a table with no rows yet can be named."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        fs.mkdirs(hadoop_path)
 
 
 def _location(spark: SparkSession, name: str) -> str | None:
@@ -85,6 +78,7 @@ def _register(spark: SparkSession, name: str, schema: StructType, path: str) ->
     """
     namespace = name.split(".")[0]
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    _ensure_folder(spark, path)
     if spark.catalog.tableExists(name):
         location = _location(spark, name) or ""
         if location.rstrip("/").split(":", 1)[-1].lstrip("/") != path.rstrip("/").split(":", 1)[-1].lstrip("/"):
@@ -102,20 +96,58 @@ def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def write_outcomes(validated: DataFrame, feed_root: str) -> None:
+    """Write validated rows once, partitioned by outcome and source file.
+
+    ``<feed_root>/outcome=accepted`` is the staging table and
+    ``<feed_root>/outcome=rejected`` the quarantine; reloading a file replaces
+    exactly its partitions in both.
+    """
+    (
+        validated.hint("rebalance", OUTCOME, SOURCE_FILE)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(OUTCOME, SOURCE_FILE)
+        .parquet(feed_root)
+    )
+
+
+def outcome_path(feed_root: str, outcome: str) -> str:
+    return f"{feed_root}/{OUTCOME}={outcome}"
+
+
+def staged_schema(spec: FeedSpec) -> StructType:
+    """Schema of a feed's staging table (typed fields, period, ``source_file``)."""
+    types = {"string": StringType(), "int": IntegerType(), "bigint": LongType(), "date": DateType()}
+    fields = [StructField(name, types[dtype], True) for name, dtype in spec.fields]
+    fields += [StructField(c, IntegerType(), True) for c in spec.staged_columns() if c in ("year", "quarter")]
+    return StructType(fields + [StructField(SOURCE_FILE, StringType(), True)])
+
+
+REJECTS_SCHEMA = StructType(
+    [StructField(c, StringType(), True) for c in ("feed", "reason", "raw_text", SOURCE_FILE)]
+)
+
+
 def ingest(spark: SparkSession, raw: DataFrame, spec: FeedSpec, warehouse: str, namespace: str = STAGING) -> DataFrame:
-    """Load ``raw`` into ``<namespace>.<table>``; return the staged rows of its files."""
+    """Load ``raw`` into ``<namespace>.<table>`` and its quarantine in one pass.
+
+    Returns the staged rows of the files just loaded.
+    """
     files = feed_files(raw, spec)
-    accepted = accepted_rows(raw, spec)
-    rejected = rejected_rows(raw, spec)
-    table_path = staging_path(warehouse, spec.table, namespace)
-    rejects_path = staging_path(warehouse, rejects_table(spec), namespace)
-    _write_by_file(accepted, table_path)
-    _write_by_file(rejected, rejects_path)
-    _register(spark, f"{namespace}.{spec.table}", accepted.schema, table_path)
-    _register(spark, f"{namespace}.{rejects_table(spec)}", rejected.schema, rejects_path)
-
-    staged = read_staged(spark, table_path, accepted.schema)
+    feed_root = staging_path(warehouse, spec.table, namespace)
+    write_outcomes(validated_rows(raw, spec), feed_root)
+    register_outcomes(spark, spec, feed_root, namespace)
+
+    schema = staged_schema(spec)
+    staged = read_staged(spark, outcome_path(feed_root, ACCEPTED), schema)
     exported = export_path(warehouse, spec.table)
     staged.write.mode("overwrite").parquet(exported)
     spark.read.parquet(exported).createOrReplaceTempView(view_name(spec))
     return staged.where(F.col(SOURCE_FILE).isin(files))
+
+
+def register_outcomes(spark: SparkSession, spec: FeedSpec, feed_root: str, namespace: str = STAGING) -> None:
+    """Catalog entries for the staging table and its quarantine."""
+    _register(spark, f"{namespace}.{spec.table}", staged_schema(spec), outcome_path(feed_root, ACCEPTED))
+    _register(spark, f"{namespace}.{rejects_table(spec)}", REJECTS_SCHEMA, outcome_path(feed_root, REJECTED))
