@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution coalesces small
 # shuffle partitions and splits skewed ones (hot registry codes and reports).
+# The shuffle partition count is an upper bound that adaptive execution merges
+# down to about the advisory size, so it can be set for the largest input
+# (the line-item feed) without harming the small aggregates.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
