@@ -30,15 +30,17 @@ def with_row_numbers(df: DataFrame, order: list[Column], name: str) -> DataFrame
     ``order`` must be total up to rows that are equal in every output column,
     so that the numbering is reproducible for the same input.
     """
+    spark = df.sparkSession
+    # The sort writes at most spark.sql.shuffle.partitions partitions, so the
+    # offsets table below has at most that many rows.
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_PARTITIONS:
+        raise ValueError("too many sort partitions to broadcast their offsets")
     position = "_row_position"
     placed = materialize(df.orderBy(*order).withColumn(position, F.monotonically_increasing_id()), name)
 
     part = F.shiftright(F.col(position), _POSITION_BITS)
     index = F.col(position).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per written partition of the sort: bounded by the partition count.
-    if sizes.limit(_MAX_PARTITIONS + 1).count() > _MAX_PARTITIONS:
-        raise ValueError("too many sort partitions to broadcast their offsets")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     numbered = placed.join(F.broadcast(offsets), part == F.col("_part"))
