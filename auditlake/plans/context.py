@@ -102,3 +102,40 @@ class Filings:
     @cached_property
     def financial_performance_fact(self) -> DataFrame:
         return star.financial_performance_fact(self.financial, self.fy_report_dim)
+
+
+def from_warehouse(spark: SparkSession, warehouse: str, tables_dir: str | None = None) -> Filings:
+    """A ``Filings`` whose staged feeds and models are the tables a build wrote.
+
+    After ``build_warehouse`` has run, analyses read the typed staging tables
+    and the star schema instead of typing the raw feeds again, which is how
+    repeated reporting should run at scale.  ``tables_dir`` is still needed by
+    analyses that read the raw feeds or listings directly.
+    """
+    from auditlake.plans.staging import outcome_path, read_staged, staged_schema, staging_path
+    from auditlake.plans.warehouse import model_path
+    from auditlake.operators.validate import ACCEPTED
+
+    ctx = Filings(spark, tables_dir)
+
+    def staged(feed: str) -> DataFrame:
+        spec = FEEDS[feed]
+        return read_staged(spark, outcome_path(staging_path(warehouse, spec.table), ACCEPTED), staged_schema(spec))
+
+    def model(name: str) -> DataFrame:
+        return spark.read.parquet(model_path(warehouse, name))
+
+    built = {
+        "general": staged("general"),
+        "financial": staged("financial"),
+        "tax": staged("tax"),
+        "date_dim": model("date_dim"),
+        "entity_dim": model("entity_dim"),
+        "fy_report_dim": model("fy_report_dim"),
+        "tax_fact": model("tax_fact"),
+        "financial_performance_fact": model("financial_performance_fact"),
+    }
+    built["tax_fact_rows"] = built["tax_fact"].drop("tax_data_id")
+    built["financial_rows"] = built["financial_performance_fact"].drop("financial_performance_id")
+    ctx.__dict__.update(built)
+    return ctx
