@@ -10,9 +10,16 @@ session's warehouse directory before returning what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auditlake.plans import audit
+from auditlake.plans import audit, financials, prediction, quality, star, taxes, warehouse
 from auditlake.plans.context import Filings
+from auditlake.plans.staging import ingest
+from auditlake.plans.star import FINANCIAL_ELEMENTS
+from auditlake.session import warehouse_dir
+from auditlake.sources import readers
+from auditlake.sources.archive import archive_summary
+from auditlake.sources.feeds import FEEDS
 
 
 def _ctx(spark: SparkSession, tables_dir: str) -> Filings:
@@ -60,10 +67,6 @@ def financial_performance_fact(spark: SparkSession, tables_dir: str) -> DataFram
 
 # -- staging -----------------------------------------------------------------------------
 def _ingest(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    from auditlake.plans.staging import ingest
-    from auditlake.session import warehouse_dir
-    from auditlake.sources.feeds import FEEDS
-
     return ingest(spark, _ctx(spark, tables_dir).raw(feed), FEEDS[feed], warehouse_dir(spark))
 
 
@@ -81,27 +84,19 @@ def ingest_tax(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- entities ----------------------------------------------------------------------------
 def latest_report_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.star import latest_report_per_entity as latest
-
-    return latest(_ctx(spark, tables_dir).general)
+    return star.latest_report_per_entity(_ctx(spark, tables_dir).general)
 
 
 def latest_tax_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.star import latest_tax_per_entity as latest
-
-    return latest(_ctx(spark, tables_dir).tax)
+    return star.latest_tax_per_entity(_ctx(spark, tables_dir).tax)
 
 
 def entities_with_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     return _ctx(spark, tables_dir).entity_dim.where(F.col("emtak").isNotNull())
 
 
 def yearly_tax_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import yearly_tax_totals as totals
-
-    return totals(_ctx(spark, tables_dir).tax_fact_rows)
+    return taxes.yearly_tax_totals(_ctx(spark, tables_dir).tax_fact_rows)
 
 
 # -- feed quality ------------------------------------------------------------------------
@@ -110,75 +105,51 @@ def _raw_feeds(ctx: Filings) -> dict:
 
 
 def source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.sources.readers import source_files as select
-
-    return select(_ctx(spark, tables_dir).feed_files)
+    return readers.source_files(_ctx(spark, tables_dir).feed_files)
 
 
 def file_name_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import file_name_periods as periods
-
-    return periods(_ctx(spark, tables_dir).feed_files)
+    return quality.file_name_periods(_ctx(spark, tables_dir).feed_files)
 
 
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import feed_rejects as rejects
-
-    return rejects(_raw_feeds(_ctx(spark, tables_dir)))
+    return quality.feed_rejects(_raw_feeds(_ctx(spark, tables_dir)))
 
 
 def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import load_summary as summary
-
-    return summary(_raw_feeds(_ctx(spark, tables_dir)))
+    return quality.load_summary(_raw_feeds(_ctx(spark, tables_dir)))
 
 
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import duplicate_feed_rows as duplicates
-
-    return duplicates(_raw_feeds(_ctx(spark, tables_dir)))
+    return quality.duplicate_feed_rows(_raw_feeds(_ctx(spark, tables_dir)))
 
 
 def repeated_report_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import repeated_report_ids as repeated
-
-    return repeated(_ctx(spark, tables_dir).general)
+    return quality.repeated_report_ids(_ctx(spark, tables_dir).general)
 
 
 def entity_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import entity_coverage as coverage
-
     ctx = _ctx(spark, tables_dir)
-    return coverage(ctx.general, ctx.tax)
+    return quality.entity_coverage(ctx.general, ctx.tax)
 
 
 def orphan_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import orphan_line_items as orphans
-
     ctx = _ctx(spark, tables_dir)
-    return orphans(ctx.financial, ctx.general)
+    return quality.orphan_line_items(ctx.financial, ctx.general)
 
 
 def late_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import late_line_items as late
-
     ctx = _ctx(spark, tables_dir)
-    return late(ctx.financial, ctx.general)
+    return quality.late_line_items(ctx.financial, ctx.general)
 
 
 def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.quality import feed_freshness as freshness
-
     ctx = _ctx(spark, tables_dir)
     accepted = {"general": ctx.general, "financial": ctx.financial, "tax": ctx.tax}
-    return freshness(_raw_feeds(ctx), accepted, ctx.feed_files)
+    return quality.feed_freshness(_raw_feeds(ctx), accepted, ctx.feed_files)
 
 
 def element_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from auditlake.plans.star import FINANCIAL_ELEMENTS
-
     financial = _ctx(spark, tables_dir).financial
     names = [e for e, _ in FINANCIAL_ELEMENTS]
     counted = financial.groupBy("year", "element_eng").agg(
@@ -257,179 +228,125 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- tax analyses ------------------------------------------------------------------------
 def tax_totals_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import tax_totals_by_quarter as totals
-
-    return totals(_ctx(spark, tables_dir).tax_fact_rows)
+    return taxes.tax_totals_by_quarter(_ctx(spark, tables_dir).tax_fact_rows)
 
 
 def tax_totals_by_activity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import tax_totals_by_activity_year as totals
-
     ctx = _ctx(spark, tables_dir)
-    return totals(ctx.tax_fact_rows, ctx.entity_dim)
+    return taxes.tax_totals_by_activity_year(ctx.tax_fact_rows, ctx.entity_dim)
 
 
 def labour_tax_per_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import labour_tax_per_employee as per_employee
-
     ctx = _ctx(spark, tables_dir)
-    return per_employee(ctx.tax_fact_rows, ctx.entity_dim)
+    return taxes.labour_tax_per_employee(ctx.tax_fact_rows, ctx.entity_dim)
 
 
 def quarterly_tax_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import quarterly_tax_by_county as by_county
-
-    return by_county(_ctx(spark, tables_dir).tax)
+    return taxes.quarterly_tax_by_county(_ctx(spark, tables_dir).tax)
 
 
 def revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import revenue_growth as growth
-
-    return growth(_ctx(spark, tables_dir).tax_fact_rows)
+    return taxes.revenue_growth(_ctx(spark, tables_dir).tax_fact_rows)
 
 
 def top_entities_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import top_entities_by_revenue as top
-
-    return top(_ctx(spark, tables_dir).tax_fact_rows, 10)
+    return taxes.top_entities_by_revenue(_ctx(spark, tables_dir).tax_fact_rows, 10)
 
 
 def vat_registration_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import vat_registration_share as share
-
-    return share(_ctx(spark, tables_dir).tax)
+    return taxes.vat_registration_share(_ctx(spark, tables_dir).tax)
 
 
 def approx_entities_per_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import approx_entities_per_quarter as approx
-
-    return approx(_ctx(spark, tables_dir).tax)
+    return taxes.approx_entities_per_quarter(_ctx(spark, tables_dir).tax)
 
 
 def revenue_quantiles_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import revenue_quantiles_by_activity as quantiles
-
     ctx = _ctx(spark, tables_dir)
-    return quantiles(ctx.tax_fact_rows, ctx.entity_dim)
+    return taxes.revenue_quantiles_by_activity(ctx.tax_fact_rows, ctx.entity_dim)
 
 
 def element_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.star import FINANCIAL_ELEMENTS
-    from auditlake.plans.taxes import element_value_quantiles as quantiles
-
-    return quantiles(_ctx(spark, tables_dir).financial, [e for e, _ in FINANCIAL_ELEMENTS])
+    return taxes.element_value_quantiles(_ctx(spark, tables_dir).financial, [e for e, _ in FINANCIAL_ELEMENTS])
 
 
 def entity_emtak_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import entity_emtak_changes as changes
-
-    return changes(_ctx(spark, tables_dir).tax)
+    return taxes.entity_emtak_changes(_ctx(spark, tables_dir).tax)
 
 
 def entity_quarter_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import entity_quarter_gaps as gaps
-
-    return gaps(_ctx(spark, tables_dir).tax_fact_rows)
+    return taxes.entity_quarter_gaps(_ctx(spark, tables_dir).tax_fact_rows)
 
 
 def tax_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import tax_latest_delivery as latest
-
     ctx = _ctx(spark, tables_dir)
-    return latest(ctx.tax, ctx.feed_files)
+    return taxes.tax_latest_delivery(ctx.tax, ctx.feed_files)
 
 
 def tax_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.taxes import tax_restatements as restatements
-
     ctx = _ctx(spark, tables_dir)
-    return restatements(ctx.tax, ctx.feed_files)
+    return taxes.tax_restatements(ctx.tax, ctx.feed_files)
 
 
 # -- financial analyses ------------------------------------------------------------------
 def financial_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.financials import financial_ratios as ratios
-
-    return ratios(_ctx(spark, tables_dir).financial_rows)
+    return financials.financial_ratios(_ctx(spark, tables_dir).financial_rows)
 
 
 def financials_by_activity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.financials import financials_by_activity_year as by_activity
-
     ctx = _ctx(spark, tables_dir)
-    return by_activity(ctx.financial_rows, ctx.fy_report_dim, ctx.entity_dim)
+    return financials.financials_by_activity_year(ctx.financial_rows, ctx.fy_report_dim, ctx.entity_dim)
 
 
 def negative_equity_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.financials import negative_equity_entities as negative
-
     ctx = _ctx(spark, tables_dir)
-    return negative(ctx.financial_rows, ctx.fy_report_dim)
+    return financials.negative_equity_entities(ctx.financial_rows, ctx.fy_report_dim)
 
 
 def revenue_tax_vs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.financials import revenue_tax_vs_report as compare
-
     ctx = _ctx(spark, tables_dir)
-    return compare(ctx.financial_rows, ctx.fy_report_dim, ctx.tax_fact_rows)
+    return financials.revenue_tax_vs_report(ctx.financial_rows, ctx.fy_report_dim, ctx.tax_fact_rows)
 
 
 def audited_without_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.financials import audited_without_financials as without
-
     ctx = _ctx(spark, tables_dir)
-    return without(ctx.fy_report_dim, ctx.financial)
+    return financials.audited_without_financials(ctx.fy_report_dim, ctx.financial)
 
 
 def missing_annual_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.financials import missing_annual_reports as missing
-
     ctx = _ctx(spark, tables_dir)
-    return missing(ctx.tax_fact_rows, ctx.fy_report_dim)
+    return financials.missing_annual_reports(ctx.tax_fact_rows, ctx.fy_report_dim)
 
 
 def entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.financials import entity_profile as profile
-
     ctx = _ctx(spark, tables_dir)
-    return profile(ctx.entity_dim, ctx.fy_report_dim, ctx.tax_fact_rows, ctx.financial_rows)
+    return financials.entity_profile(ctx.entity_dim, ctx.fy_report_dim, ctx.tax_fact_rows, ctx.financial_rows)
 
 
 # -- audit prediction --------------------------------------------------------------------
 def audit_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.prediction import audit_features as features
-
     ctx = _ctx(spark, tables_dir)
-    return features(ctx.tax_fact_rows, ctx.fy_report_dim, 3)
+    return prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3)
 
 
 def audit_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans import prediction
-
     ctx = _ctx(spark, tables_dir)
     return prediction.audit_prediction(prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3), 2023)
 
 
 def audit_prediction_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans import prediction
-
     ctx = _ctx(spark, tables_dir)
     return prediction.audit_prediction_by_k(ctx.tax_fact_rows, ctx.fy_report_dim, 2023)
 
 
 def audit_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans import prediction
-
     ctx = _ctx(spark, tables_dir)
     return prediction.audit_risk_scores(prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3), 2024, 2023)
 
 
 # -- writing jobs ------------------------------------------------------------------------
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.plans.warehouse import build_warehouse as build
-    from auditlake.session import warehouse_dir
-
-    return build(spark, _raw_feeds(_ctx(spark, tables_dir)), warehouse_dir(spark))
+    return warehouse.build_warehouse(spark, _raw_feeds(_ctx(spark, tables_dir)), warehouse_dir(spark))
 
 
 def publish_audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,7 +356,6 @@ def publish_audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     column name; the collection after the upsert is written as JSON under the
     warehouse and returned.
     """
-    from auditlake.session import warehouse_dir
 
     ctx = _ctx(spark, tables_dir)
     root = warehouse_dir(spark)
@@ -449,8 +365,5 @@ def publish_audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from auditlake.session import warehouse_dir
-    from auditlake.sources.archive import archive_summary
-
     ctx = _ctx(spark, tables_dir)
     return archive_summary(spark, _raw_feeds(ctx), ctx.feed_files, f"{warehouse_dir(spark)}/archive")

@@ -2,7 +2,8 @@
 
 A ``Filings`` object holds the raw feeds and the models derived from them.
 Every attribute is a lazy DataFrame except the entity dimension, which is
-checkpointed once (its keys are referenced by every other model).
+written once to the checkpoint folder (its keys are referenced by every other
+model).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from auditlake.operators.validate import accepted_rows, rejected_rows
 from auditlake.plans import calendar as cal
 from auditlake.plans import star
+from auditlake.session import materialize
 from auditlake.sources.feeds import FEED_TABLES, FEEDS
 from auditlake.sources.readers import read_table
 
@@ -77,7 +79,8 @@ class Filings:
 
     @cached_property
     def entity_dim(self) -> DataFrame:
-        return star.entity_dim(self.general, self.tax)
+        # Written once: every other model and most analyses refer to its keys.
+        return materialize(star.entity_dim(self.general, self.tax), "entity_dim")
 
     @cached_property
     def fy_report_dim(self) -> DataFrame:
