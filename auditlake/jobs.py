@@ -367,3 +367,7 @@ def publish_audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
     return archive_summary(spark, _raw_feeds(ctx), ctx.feed_files, f"{warehouse_dir(spark)}/archive")
+
+
+def element_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.element_spelling_variants(_ctx(spark, tables_dir).financial, [e for e, _ in FINANCIAL_ELEMENTS])

@@ -153,3 +153,23 @@ def feed_freshness(raw_feeds: dict[str, DataFrame], accepted: dict[str, DataFram
         period = accepted[name].agg(periods[name].cast("int").alias("last_period"))
         parts.append(delivered.crossJoin(period).select(F.lit(name).alias("feed"), "files", "last_arrival", "last_period"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def _spelling_key(c):
+    """Element id without surrounding spaces or case, with the depreciation
+    misspelling folded onto the recognised spelling."""
+    return F.regexp_replace(F.lower(F.trim(c)), "depreciation", "deprecation")
+
+
+def element_spelling_variants(financial: DataFrame, elements: list[str]) -> DataFrame:
+    """Delivered element ids that miss a recognised pivot element only by case,
+    surrounding spaces or the depreciation misspelling, with how many line
+    items and reports carry each spelling.  These amounts are not pivoted."""
+    spark = financial.sparkSession
+    recognised = spark.createDataFrame([(e,) for e in elements], "recognised string")
+    keys = F.broadcast(recognised.select("recognised", _spelling_key(F.col("recognised")).alias("_k")))
+    rows = financial.where(F.col("element_eng").isNotNull()).select("element_eng", "report_id", _spelling_key(F.col("element_eng")).alias("_k"))
+    variants = rows.join(keys, "_k", "inner").where(F.col("element_eng") != F.col("recognised"))
+    return variants.groupBy("element_eng", "recognised").agg(
+        F.count(F.lit(1)).alias("line_items"), F.count_distinct("report_id").alias("reports")
+    )
