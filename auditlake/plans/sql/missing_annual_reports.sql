@@ -1,4 +1,4 @@
-SELECT entity_id, year, sum(revenue) AS tax_revenue FROM tax_rows t
+SELECT entity_id, year, CAST(sum(revenue) AS BIGINT) AS tax_revenue FROM tax_rows t
 WHERE year BETWEEN 2020 AND 2023
 GROUP BY entity_id, year
 HAVING max(revenue) > 0
