@@ -46,9 +46,15 @@ def rows_of_spark(df):
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+SPARK_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "VARCHAR": "string", "DOUBLE": "double", "DATE": "date",
+               "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz"}
+
+
 def assert_same(spark_df, duck_rel):
     cols = list(duck_rel.columns)
     assert spark_df.columns == cols, (spark_df.columns, cols)
+    types = [SPARK_TYPES.get(str(t), str(t)) for t in duck_rel.types]
+    assert [f.dataType.simpleString() for f in spark_df.schema.fields] == types
     got = sorted(rows_of_spark(spark_df), key=_key)
     want = sorted([tuple(_norm(v) for v in r) for r in duck_rel.fetchall()], key=_key)
     assert len(got) == len(want), (len(got), len(want))
