@@ -71,8 +71,8 @@ def _location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def _register(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
-    """Name ``path`` as external table ``name``; an existing name is re-pointed.
+def register_table(spark: SparkSession, name: str, schema: StructType, path: str, partition_column: str | None = SOURCE_FILE) -> None:
+    """Name ``path`` as external Parquet table ``name``; an existing name is re-pointed.
 
     Dropping an external table removes only the catalog entry, never files.
     """
@@ -84,10 +84,10 @@ def _register(spark: SparkSession, name: str, schema: StructType, path: str) ->
         if location.rstrip("/").split(":", 1)[-1].lstrip("/") != path.rstrip("/").split(":", 1)[-1].lstrip("/"):
             spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({SOURCE_FILE}) LOCATION '{path}'"
-    )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    partitioning = f"PARTITIONED BY ({partition_column}) " if partition_column else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning}LOCATION '{path}'")
+    if partition_column:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
 
 
@@ -149,5 +149,5 @@ def ingest(spark: SparkSession, raw: DataFrame, spec: FeedSpec, warehouse: str,
 
 def register_outcomes(spark: SparkSession, spec: FeedSpec, feed_root: str, namespace: str = STAGING) -> None:
     """Catalog entries for the staging table and its quarantine."""
-    _register(spark, f"{namespace}.{spec.table}", staged_schema(spec), outcome_path(feed_root, ACCEPTED))
-    _register(spark, f"{namespace}.{rejects_table(spec)}", REJECTS_SCHEMA, outcome_path(feed_root, REJECTED))
+    register_table(spark, f"{namespace}.{spec.table}", staged_schema(spec), outcome_path(feed_root, ACCEPTED))
+    register_table(spark, f"{namespace}.{rejects_table(spec)}", REJECTS_SCHEMA, outcome_path(feed_root, REJECTED))

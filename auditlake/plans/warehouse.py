@@ -2,7 +2,7 @@
 
 Staging is written first (see ``staging.ingest``); the models are then built
 from the staged tables, each written with ``overwrite`` so a run replaces
-earlier contents.  The entity dimension is written once and read back for
+earlier contents, and named in the catalog as ``star_schema.<table>``.  The entity dimension is written once and read back for
 the report dimension and the tax fact, which therefore share its keys.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.plans import calendar as cal
 from auditlake.plans import star
-from auditlake.plans.staging import ingest
+from auditlake.plans.staging import ingest, register_table
 from auditlake.sources.feeds import FEEDS
 
 STAR_SCHEMA = "star_schema"
@@ -42,8 +42,7 @@ def build_warehouse(spark: SparkSession, raw_feeds: dict[str, DataFrame], wareho
     written["financial_performance_fact"] = _replace(
         spark, star.financial_performance_fact(staged["financial"], reports), warehouse, "financial_performance_fact"
     )
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {STAR_SCHEMA}")
     for name, df in written.items():
-        df.createOrReplaceTempView(f"{STAR_SCHEMA}_{name}")
+        register_table(spark, f"{STAR_SCHEMA}.{name}", df.schema, model_path(warehouse, name), partition_column=None)
     counts = [(name, written[name].count()) for name in MODELS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
