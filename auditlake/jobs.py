@@ -160,22 +160,22 @@ def element_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- audit analyses ----------------------------------------------------------------------
 def audit_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.audit_trend(spark, _ctx(spark, tables_dir).fy_report_dim)
+    return audit.audit_trend(spark, _ctx(spark, tables_dir).reports_by_code)
 
 
 def audit_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return audit.audit_by_activity(ctx.fy_report_dim, ctx.entity_dim)
+    return audit.audit_by_activity(ctx.reports_by_code, ctx.fields_by_code)
 
 
 def audit_by_activity_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return audit.audit_by_activity_asof(ctx.fy_report_dim, ctx.entity_dim, ctx.tax)
+    return audit.audit_by_activity_asof(ctx.reports_by_code, ctx.fields_by_code, ctx.tax)
 
 
 def audit_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return audit.audit_by_county(ctx.fy_report_dim, ctx.entity_dim, ctx.tax)
+    return audit.audit_by_county(ctx.reports_by_code, ctx.fields_by_code, ctx.tax)
 
 
 def audit_trend_by_legal_form(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,11 +199,11 @@ def first_audit_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.audit_transitions(_ctx(spark, tables_dir).fy_report_dim)
+    return audit.audit_transitions(_ctx(spark, tables_dir).reports_by_code)
 
 
 def reports_outside_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.reports_outside_calendar(_ctx(spark, tables_dir).fy_report_dim)
+    return audit.reports_outside_calendar(_ctx(spark, tables_dir).reports_by_code)
 
 
 def amended_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +211,7 @@ def amended_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def submission_delay_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.submission_delay_stats(_ctx(spark, tables_dir).fy_report_dim)
+    return audit.submission_delay_stats(_ctx(spark, tables_dir).reports_by_code)
 
 
 def submissions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +219,8 @@ def submissions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_counts_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.entity_counts_by_status(_ctx(spark, tables_dir).entity_dim)
+    ctx = _ctx(spark, tables_dir)
+    return audit.entity_counts_by_status(star.entity_rows(ctx.general, ctx.tax))
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,17 +229,17 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- tax analyses ------------------------------------------------------------------------
 def tax_totals_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return taxes.tax_totals_by_quarter(_ctx(spark, tables_dir).tax_fact_rows)
+    return taxes.tax_totals_by_quarter(_ctx(spark, tables_dir).taxes_by_code)
 
 
 def tax_totals_by_activity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return taxes.tax_totals_by_activity_year(ctx.tax_fact_rows, ctx.entity_dim)
+    return taxes.tax_totals_by_activity_year(ctx.taxes_by_code, ctx.fields_by_code)
 
 
 def labour_tax_per_employee(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return taxes.labour_tax_per_employee(ctx.tax_fact_rows, ctx.entity_dim)
+    return taxes.labour_tax_per_employee(ctx.taxes_by_code, ctx.fields_by_code)
 
 
 def quarterly_tax_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +264,7 @@ def approx_entities_per_quarter(spark: SparkSession, tables_dir: str) -> DataFra
 
 def revenue_quantiles_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return taxes.revenue_quantiles_by_activity(ctx.tax_fact_rows, ctx.entity_dim)
+    return taxes.revenue_quantiles_by_activity(ctx.taxes_by_code, ctx.fields_by_code)
 
 
 def element_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,7 +296,7 @@ def financial_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def financials_by_activity_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return financials.financials_by_activity_year(ctx.financial_rows, ctx.fy_report_dim, ctx.entity_dim)
+    return financials.financials_by_activity_year(ctx.financial_rows, ctx.reports_by_code, ctx.fields_by_code)
 
 
 def negative_equity_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,7 +337,7 @@ def audit_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_prediction_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
-    return prediction.audit_prediction_by_k(ctx.tax_fact_rows, ctx.fy_report_dim, 2023)
+    return prediction.audit_prediction_by_k(ctx.taxes_by_code, ctx.reports_by_code, 2023)
 
 
 def audit_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def export_counts_csv(counts: DataFrame, path: str) -> None:
     """Write counts as CSV with a header; spaces inside labels are kept."""
     (
         counts.write.mode("overwrite")
-        .option("header", "true")
+        .option("header", "true").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -62,9 +62,9 @@ def export_counts_csv(counts: DataFrame, path: str) -> None:
 
 
 def read_counts_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported counts back by column name (all text, as a CSV consumer sees them)."""
+    """Read exported counts back by column name, labels with line breaks included."""
     df = (
-        spark.read.option("header", "true")
+        spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -240,7 +240,7 @@ def first_audit_year(reports: DataFrame) -> DataFrame:
 def audit_transitions(reports: DataFrame) -> DataFrame:
     """Per fiscal year Y with reports in Y-1 and Y: entities that became, stopped
     being or stayed audited, among entities with reports in both years."""
-    ey = entity_years(reports)
+    ey = entity_years(reports).withColumn("fiscal_year", F.col("fiscal_year").cast("bigint"))  # the year after the largest int exists
     prev = ey.select("entity_id", (F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("audited").alias("was"))
     pairs = ey.join(prev, ["entity_id", "fiscal_year"], "inner")
     counted = pairs.groupBy("fiscal_year").agg(
@@ -252,7 +252,7 @@ def audit_transitions(reports: DataFrame) -> DataFrame:
     spine = years.join(years.select((F.col("fiscal_year") + 1).alias("fiscal_year")), "fiscal_year", "inner")
     out = spine.join(counted, "fiscal_year", "left")
     return out.select(
-        "fiscal_year",
+        F.col("fiscal_year").cast("int").alias("fiscal_year"),
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("became", "stopped", "stayed")],
     )
 

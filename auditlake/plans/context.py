@@ -94,17 +94,31 @@ class Filings:
     def tax_fact(self) -> DataFrame:
         return star.tax_fact(self.tax, self.entity_dim, self.date_dim)
 
+    # -- the same rows with the registry code as the entity's key ----------------
+    @cached_property
+    def reports_by_code(self) -> DataFrame:
+        return star.fy_report_dim(self.general, None, self.date_dim)
+
+    @cached_property
+    def taxes_by_code(self) -> DataFrame:
+        return star.tax_fact_rows(self.tax, None, self.date_dim)
+
+    @cached_property
+    def fields_by_code(self) -> DataFrame:
+        """Latest field of activity of every entity in the tax feed."""
+        return star.with_entity(star.latest_tax_per_entity(self.tax), None).select("entity_id", "reg_code", "emtak")
+
     @cached_property
     def pivot_financials(self) -> DataFrame:
         return star.pivot_financials(self.financial)
 
     @cached_property
     def financial_rows(self) -> DataFrame:
-        return star.financial_performance_rows(self.financial, self.fy_report_dim)
+        return star.financial_performance_rows(self.financial, self.reports_by_code)
 
     @cached_property
     def financial_performance_fact(self) -> DataFrame:
-        return star.financial_performance_fact(self.financial, self.fy_report_dim)
+        return star.financial_performance_fact(self.financial, self.reports_by_code)
 
 
 def from_warehouse(spark: SparkSession, warehouse: str, tables_dir: str | None = None) -> Filings:
@@ -139,6 +153,7 @@ def from_warehouse(spark: SparkSession, warehouse: str, tables_dir: str | None =
         "financial_performance_fact": model("financial_performance_fact"),
     }
     built["tax_fact_rows"] = built["tax_fact"].drop("tax_data_id")
+    built |= {"reports_by_code": built["fy_report_dim"], "taxes_by_code": built["tax_fact_rows"], "fields_by_code": built["entity_dim"]}
     built["financial_rows"] = built["financial_performance_fact"].drop("financial_performance_id")
     ctx.__dict__.update(built)
     return ctx

@@ -115,7 +115,7 @@ def predict_and_evaluate(features: DataFrame, test_year: int = 2023) -> tuple[Da
     model = fit_audit_model(labelled.where(F.col("year") < test_year))
     scores = materialize(score(model, labelled.where(F.col("year") == test_year)), "audit_scores")
     metrics = evaluate(scores)
-    log.info("audit prediction %s: %s", test_year, metrics)
+    log.warning("Audit prediction for %s: %s", test_year, metrics)
     return scores, metrics
 
 

@@ -65,10 +65,6 @@ def load_summary(raw_feeds: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# Hashes of repeated lines are broadcast below this many; beyond it the semi-join shuffles.
-CANDIDATE_MAX_ROWS = 5_000_000
-
-
 def repeated_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
     """Groups of rows equal in every column (NULL equal to NULL) with ``copies`` > 1.
 
@@ -80,7 +76,7 @@ def repeated_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
     row_hash = F.xxhash64(*[F.col(c) for c in columns])
     hashed = raw.select(*columns).withColumn("_h", row_hash)
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("_h")
-    candidates = hashed.join(bounded_broadcast(repeated, CANDIDATE_MAX_ROWS), "_h", "left_semi")
+    candidates = hashed.join(repeated, "_h", "left_semi")
     groups = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1)
 
@@ -121,19 +117,19 @@ def entity_coverage(general: DataFrame, tax: DataFrame) -> DataFrame:
 def orphan_line_items(financial: DataFrame, general: DataFrame) -> DataFrame:
     """Line items whose report id is in no accepted report row; NULL ids always are."""
     reports = general.where(F.col("report_id").isNotNull()).select("report_id").distinct()
-    orphans = financial.join(reports, "report_id", "left_anti")
-    return orphans.groupBy("report_id").agg(
+    # Counted before the join, a report with very many line items is one row.
+    items = financial.groupBy("report_id").agg(
         F.count(F.lit(1)).alias("line_items"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
     )
+    return items.join(reports, "report_id", "left_anti")
 
 
 def late_line_items(financial: DataFrame, general: DataFrame) -> DataFrame:
     """Line items in a file of another year than their report's fiscal year."""
     years = general.where(F.col("fiscal_year").isNotNull()).select("report_id", "fiscal_year").distinct()
-    matched = financial.select("report_id", "year").join(years, "report_id", "inner").where(F.col("year") != F.col("fiscal_year"))
-    return matched.groupBy("year", "fiscal_year").agg(
-        F.count(F.lit(1)).alias("line_items"), F.count_distinct("report_id").alias("reports")
-    )
+    items = financial.groupBy("report_id", "year").agg(F.count(F.lit(1)).alias("line_items"))
+    matched = items.join(years, "report_id", "inner").where(F.col("year") != F.col("fiscal_year"))
+    return matched.groupBy("year", "fiscal_year").agg(F.sum("line_items").alias("line_items"), F.count(F.lit(1)).alias("reports"))
 
 
 def feed_freshness(raw_feeds: dict[str, DataFrame], accepted: dict[str, DataFrame], listing: DataFrame) -> DataFrame:

@@ -101,7 +101,19 @@ def entity_keys(entities: DataFrame) -> DataFrame:
     return entities.where(F.col("reg_code").isNotNull()).select("reg_code", "entity_id")
 
 
-def fy_report_dim(general: DataFrame, entities: DataFrame, calendar: DataFrame) -> DataFrame:
+def with_entity(rows: DataFrame, entities: DataFrame | None) -> DataFrame:
+    """Rows with a registry code and their ``entity_id``.
+
+    Every code is in the entity dimension exactly once.  Where no result shows
+    the dimension's key, ``entities`` is None and the code itself is the key,
+    which saves building the dimension.
+    """
+    if entities is None:
+        return rows.where(F.col("reg_code").isNotNull()).withColumn("entity_id", F.col("reg_code"))
+    return rows.join(entity_keys(entities), "reg_code", "inner")
+
+
+def fy_report_dim(general: DataFrame, entities: DataFrame | None, calendar: DataFrame) -> DataFrame:
     """Each accepted report whose code is in the entity dimension, not deduplicated.
 
     ``fiscal_year_id`` is the calendar key of 1 January of the fiscal year, NULL
@@ -111,7 +123,7 @@ def fy_report_dim(general: DataFrame, entities: DataFrame, calendar: DataFrame)
 
     years = year_start_keys(calendar).withColumnRenamed("date_id", "fiscal_year_id")
     years = bounded_broadcast(years, CALENDAR_KEYS_MAX_ROWS, calendar_years(CALENDAR_START, CALENDAR_DAYS))
-    reports = general.join(entity_keys(entities), "reg_code", "inner")
+    reports = with_entity(general, entities)
     with_year = reports.join(years, "fiscal_year", "left")
     return with_year.select(
         F.col("report_id").alias("fy_report_id"),
@@ -127,13 +139,13 @@ def fy_report_dim(general: DataFrame, entities: DataFrame, calendar: DataFrame)
     )
 
 
-def tax_fact_rows(tax: DataFrame, entities: DataFrame, calendar: DataFrame) -> DataFrame:
+def tax_fact_rows(tax: DataFrame, entities: DataFrame | None, calendar: DataFrame) -> DataFrame:
     """Tax fact without its own key: every accepted row with an entity, quarter key
     and renamed measures; repeats and double deliveries stay."""
     from auditlake.plans.calendar import quarter_start_keys
 
     quarters = bounded_broadcast(quarter_start_keys(calendar), CALENDAR_KEYS_MAX_ROWS, 4 * calendar_years())
-    rows = tax.join(entity_keys(entities), "reg_code", "inner").join(quarters, ["year", "quarter"], "left")
+    rows = with_entity(tax, entities).join(quarters, ["year", "quarter"], "left")
     return rows.select(
         "entity_id",
         F.col("date_id").cast("bigint").alias("date_id"),

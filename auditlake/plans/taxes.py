@@ -103,10 +103,11 @@ def vat_registration_share(tax: DataFrame) -> DataFrame:
 
     rows = tax.where(F.col("reg_code").isNotNull())
     vat = F.lower(F.trim(F.col("sales_tax_reg"))) == "jah"
-    counted = rows.groupBy(normalised_activity(F.col("emtak_field")).alias("emtak"), "year", "quarter").agg(
-        F.count_distinct("reg_code").alias("entities"),
-        F.count_distinct(F.when(vat, F.col("reg_code"))).alias("vat_entities"),
+    group = ["emtak", "year", "quarter"]
+    entities = rows.withColumn("emtak", normalised_activity(F.col("emtak_field"))).groupBy(*group, "reg_code").agg(
+        F.max(F.coalesce(vat, F.lit(False)).cast("int")).alias("vat")
     )
+    counted = entities.groupBy(*group).agg(F.count(F.lit(1)).alias("entities"), F.sum("vat").cast("bigint").alias("vat_entities"))
     return counted.withColumn("share", safe_ratio(F.col("vat_entities"), F.col("entities")))
 
 
@@ -198,7 +199,9 @@ def tax_restatements(tax: DataFrame, listing: DataFrame) -> DataFrame:
 
     measures = ["state_taxes", "employee_taxes", "revenue", "employees"]
     key = ["reg_code", "year", "quarter"]
-    rows = _arrivals(tax, listing).distinct()
+    # Few keys come in more than one file; only their rows are compared in full.
+    files = tax.groupBy(*key).agg(F.min("source_file").alias("_a"), F.max("source_file").alias("_b")).where("_a < _b")
+    rows = _arrivals(tax.join(files.drop("_a", "_b"), key, "left_semi"), listing).distinct()
     per_file = rows.groupBy(*key, "source_file", "modified_at").agg(
         F.count(F.lit(1)).alias("versions"), F.first(F.struct(*measures)).alias("m")
     )
