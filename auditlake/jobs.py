@@ -9,10 +9,12 @@ session's warehouse directory before returning what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.plans import audit, financials, prediction, quality, star, taxes, warehouse
+from auditlake.plans import audit, financials, oversight, prediction, quality, star, taxes, warehouse
 from auditlake.plans.context import Filings
 from auditlake.plans.staging import ingest
 from auditlake.plans.star import FINANCIAL_ELEMENTS
@@ -350,8 +352,11 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.build_warehouse(spark, _raw_feeds(_ctx(spark, tables_dir)), warehouse_dir(spark))
 
 
-def publish_audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish audit counts into the collection held by ``published_counts``.
+def publish_audit_documents(spark: SparkSession, tables_dir: str, collection: str | None = None) -> DataFrame:
+    """Publish audit counts into a collection that starts as ``published_counts``.
+
+    Give the folder of a ``collection`` to publish into it again and again;
+    without one, each call starts a new collection.
 
     The counts hop through a CSV export with a header and are read back by
     column name; the collection after the upsert is written as JSON under the
@@ -361,7 +366,7 @@ def publish_audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir)
     root = warehouse_dir(spark)
     return audit.publish_audit_documents(
-        spark, ctx.general, ctx.published_counts, f"{root}/exports/audit_counts_csv", f"{root}/published/aggregates"
+        spark, ctx.general, ctx.published_counts, f"{root}/exports/audit_counts_csv", collection or f"{root}/published/{uuid.uuid4().hex}"
     )
 
 
@@ -372,3 +377,31 @@ def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def element_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.element_spelling_variants(_ctx(spark, tables_dir).financial, [e for e, _ in FINANCIAL_ELEMENTS])
+
+
+# -- audit duty, delays and history --------------------------------------------------------
+def required_audits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir)
+    return oversight.required_audits(ctx.general, ctx.pivot_financials, ctx.tax, ctx.table("size_limits"))
+
+
+def fixed_threshold_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir)
+    return oversight.fixed_threshold_effect(required_audits(spark, tables_dir), star.latest_tax_per_entity(ctx.tax), ctx.table("size_limits"))
+
+
+def audit_size_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir)
+    return oversight.audit_size_classes(ctx.general, ctx.pivot_financials, ctx.tax, ctx.table("size_limits"))
+
+
+def audit_delay_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.audit_delay_effect(_ctx(spark, tables_dir).general)
+
+
+def submission_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.submission_backlog(_ctx(spark, tables_dir).general)
+
+
+def entity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return oversight.entity_history(_ctx(spark, tables_dir).tax)

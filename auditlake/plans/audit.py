@@ -82,16 +82,30 @@ def publish_audit_documents(
 ) -> DataFrame:
     """Count, hop through CSV, upsert into the collection and write it.
 
-    ``existing`` is the collection before publishing and must not be read from
-    ``collection_path``.  ``collection_format`` is any Spark data source that
-    holds ``_id, value`` documents (JSON by default).  Returns the collection
-    as written.
+    The collection under ``collection_path`` lasts between runs; ``existing``
+    is what it holds before the first.  Each run writes a complete new
+    version beside the last, so readers never meet a half-written one.
+    ``collection_format`` is any Spark data source that holds ``_id, value``
+    documents (JSON by default).  Returns the collection as written.
     """
     export_counts_csv(audit_counts(general), export_path)
     documents = audit_documents(read_counts_csv(spark, export_path))
-    merged = upsert_documents(documents, existing)
-    merged.write.mode("overwrite").format(collection_format).save(collection_path)
-    return spark.read.schema("_id string, value string").format(collection_format).load(collection_path)
+    version = _last_version(spark, collection_path)
+    if version:
+        existing = _read_version(spark, collection_path, collection_format, version)
+    upsert_documents(documents, existing).write.mode("overwrite").format(collection_format).save(f"{collection_path}/version={version + 1}")
+    return _read_version(spark, collection_path, collection_format, version + 1)
+
+
+def _read_version(spark: SparkSession, path: str, kind: str, version: int) -> DataFrame:
+    return spark.read.schema("_id string, value string").format(kind).load(f"{path}/version={version}")
+
+
+def _last_version(spark: SparkSession, path: str) -> int:
+    """Number of the latest complete version of a collection, 0 if there is none."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(f.getPath().getParent().getName().removeprefix("version=")) for f in found), default=0)
 
 
 # -- entity-year audit table -------------------------------------------------------

@@ -129,15 +129,14 @@ def from_warehouse(spark: SparkSession, warehouse: str, tables_dir: str | None =
     repeated reporting should run at scale.  ``tables_dir`` is still needed by
     analyses that read the raw feeds or listings directly.
     """
-    from auditlake.plans.staging import outcome_path, read_staged, staged_schema, staging_path
+    from auditlake.plans.staging import read_staged, staging_path
     from auditlake.plans.warehouse import model_path
-    from auditlake.operators.validate import ACCEPTED
 
     ctx = Filings(spark, tables_dir)
 
     def staged(feed: str) -> DataFrame:
         spec = FEEDS[feed]
-        return read_staged(spark, outcome_path(staging_path(warehouse, spec.table), ACCEPTED), staged_schema(spec))
+        return read_staged(spark, staging_path(warehouse, spec.table), spec)
 
     def model(name: str) -> DataFrame:
         return spark.read.parquet(model_path(warehouse, name))

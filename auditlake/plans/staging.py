@@ -1,8 +1,8 @@
 """Staging: load a raw feed into a typed table, keyed by source file.
 
 One call per feed: check the file names (fail before any write), write the
-accepted rows and the quarantined rejects partitioned by ``source_file`` with
-dynamic partition overwrite (so reloading a file replaces exactly its earlier
+accepted and the rejected rows together, partitioned by source file with
+dynamic partition overwrite (so loading a file again replaces all its earlier
 rows and a rerun over the same files changes nothing), export the staging
 table as a Parquet folder and expose it as a view.
 """
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from auditlake.functions.periods import financial_year, tax_year_quarter
-from auditlake.operators.validate import ACCEPTED, OUTCOME, REJECTED, selected_rows, validated_rows
+from auditlake.operators.validate import ACCEPTED, OUTCOME, REASON, REJECTED, selected_rows, validated_rows
 from auditlake.sources.feeds import SOURCE_FILE, FeedSpec
 
 STAGING = "staging"
+#: Partition column of staging folders: the source file, which is also an ordinary column.
+PARTITION = "file"
 
 
 def staging_path(warehouse: str, table: str, namespace: str = STAGING) -> str:
@@ -45,16 +47,16 @@ def _valid_period(spec: FeedSpec):
     return F.lit(True)
 
 
-def feed_files(raw: DataFrame, spec: FeedSpec) -> list[str]:
-    """Distinct selected files of a raw feed; fails when a name gives no period.
-
-    Only ``source_file`` is scanned, and only file names reach the driver.
-    """
-    files = selected_rows(raw).select(SOURCE_FILE).distinct().select(SOURCE_FILE, _valid_period(spec).alias("ok")).collect()
-    bad = sorted(r[0] for r in files if not r[1])
+def check_file_names(raw: DataFrame, spec: FeedSpec) -> None:
+    """Fail when the name of a selected file gives no period; only such names reach the driver."""
+    bad = selected_rows(raw).where(~_valid_period(spec)).select(SOURCE_FILE).distinct().limit(10).collect()
     if bad:
-        raise ValueError(f"{spec.name} feed: file names without a valid period: {bad[:10]}")
-    return sorted(r[0] for r in files)
+        raise ValueError(f"{spec.name} feed: file names without a valid period: {sorted(r[0] for r in bad)}")
+
+
+def loaded_files(raw: DataFrame) -> DataFrame:
+    """Names of the selected files in ``raw``, as the staging folder is partitioned."""
+    return selected_rows(raw).select(F.col(SOURCE_FILE).alias(PARTITION)).distinct()
 
 
 def _ensure_folder(spark: SparkSession, path: str) -> None:
@@ -71,49 +73,33 @@ def _location(spark: SparkSession, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def register_table(spark: SparkSession, name: str, schema: StructType, path: str, partition_column: str | None = SOURCE_FILE) -> None:
-    """Name ``path`` as external Parquet table ``name``; an existing name is re-pointed.
+def register_table(spark: SparkSession, name: str, schema: StructType, path: str) -> None:
+    """Name ``path``, with all folders in it, as external Parquet table ``name``; an existing name is re-pointed.
 
     Dropping an external table removes only the catalog entry, never files.
     """
-    namespace = name.split(".")[0]
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name.split('.')[0]}")
     _ensure_folder(spark, path)
     if spark.catalog.tableExists(name):
         location = _location(spark, name) or ""
         if location.rstrip("/").split(":", 1)[-1].lstrip("/") != path.rstrip("/").split(":", 1)[-1].lstrip("/"):
             spark.sql(f"DROP TABLE {name}")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    partitioning = f"PARTITIONED BY ({partition_column}) " if partition_column else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning}LOCATION '{path}'")
-    if partition_column:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")
 
 
-def read_staged(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a staging folder with its declared schema (``source_file`` stays text)."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def write_outcomes(validated: DataFrame, feed_root: str) -> None:
-    """Write validated rows once, partitioned by outcome and source file.
+    """Write validated rows partitioned by source file, the outcome being a column.
 
-    ``<feed_root>/outcome=accepted`` is the staging table and
-    ``<feed_root>/outcome=rejected`` the quarantine; reloading a file replaces
-    exactly its partitions in both.
+    A file's accepted and rejected rows share its partition, so a file that is
+    loaded again replaces all that its earlier copy left.
     """
-    (
-        validated.hint("rebalance", OUTCOME, SOURCE_FILE)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(OUTCOME, SOURCE_FILE)
-        .parquet(feed_root)
-    )
+    _replace_files(validated.withColumn(PARTITION, F.col(SOURCE_FILE)), feed_root)
 
 
-def outcome_path(feed_root: str, outcome: str) -> str:
-    return f"{feed_root}/{OUTCOME}={outcome}"
+def _replace_files(rows: DataFrame, path: str, mode: str = "dynamic") -> None:
+    rows.hint("rebalance", PARTITION).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PARTITION).parquet(path)
 
 
 def staged_schema(spec: FeedSpec) -> StructType:
@@ -124,9 +110,17 @@ def staged_schema(spec: FeedSpec) -> StructType:
     return StructType(fields + [StructField(SOURCE_FILE, StringType(), True)])
 
 
-REJECTS_SCHEMA = StructType(
-    [StructField(c, StringType(), True) for c in ("feed", "reason", "raw_text", SOURCE_FILE)]
-)
+def stored_schema(spec: FeedSpec) -> StructType:
+    """Schema of the staging folder: staged columns, then what describes a rejected row."""
+    return StructType(staged_schema(spec).fields + [StructField(c, StringType(), True) for c in ("feed", REASON, "raw_text", OUTCOME)])
+
+
+def read_staged(spark: SparkSession, feed_root: str, spec: FeedSpec, files: DataFrame | None = None) -> DataFrame:
+    """Accepted rows of a staging folder, of the given files only if there are any given."""
+    rows = spark.read.schema(stored_schema(spec).add(PARTITION, "string")).parquet(feed_root).where(F.col(OUTCOME) == ACCEPTED)
+    if files is not None:
+        rows = rows.join(files, PARTITION, "left_semi")
+    return rows.select(staged_schema(spec).names)
 
 
 def ingest(spark: SparkSession, raw: DataFrame, spec: FeedSpec, warehouse: str, namespace: str = STAGING) -> DataFrame:
@@ -134,20 +128,37 @@ def ingest(spark: SparkSession, raw: DataFrame, spec: FeedSpec, warehouse: str,
 
     Returns the staged rows of the files just loaded.
     """
-    files = feed_files(raw, spec)
+    check_file_names(raw, spec)
     feed_root = staging_path(warehouse, spec.table, namespace)
     write_outcomes(validated_rows(raw, spec), feed_root)
     register_outcomes(spark, spec, feed_root, namespace)
+    export_staged(spark, feed_root, spec, loaded_files(raw), export_path(warehouse, spec.table))
+    return read_staged(spark, feed_root, spec, loaded_files(raw))
+
 
+def export_staged(spark: SparkSession, feed_root: str, spec: FeedSpec, files: DataFrame, exported: str) -> None:
+    """Bring the plain Parquet export of a staging table up to date and expose it as a view.
+
+    Only the given files are written.  The whole export is written anew where one of
+    them has no accepted rows left, as nothing would replace its old rows.
+    """
+    _ensure_folder(spark, exported)
     schema = staged_schema(spec)
-    staged = read_staged(spark, outcome_path(feed_root, ACCEPTED), schema)
-    exported = export_path(warehouse, spec.table)
-    staged.write.mode("overwrite").parquet(exported)
-    spark.read.parquet(exported).createOrReplaceTempView(view_name(spec))
-    return staged.where(F.col(SOURCE_FILE).isin(files))
+    named = lambda rows: rows.withColumn(PARTITION, F.col(SOURCE_FILE))
+    new = read_staged(spark, feed_root, spec, files)
+    old = spark.read.schema(StructType([*schema.fields, StructField(PARTITION, StringType(), True)])).parquet(exported)
+    emptied = old.select(PARTITION).distinct().join(files, PARTITION, "left_semi").join(named(new).select(PARTITION).distinct(), PARTITION, "left_anti")
+    if emptied.isEmpty():
+        _replace_files(named(new), exported)
+    else:
+        _replace_files(named(read_staged(spark, feed_root, spec)), exported, "static")
+    spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(exported).createOrReplaceTempView(view_name(spec))
 
 
 def register_outcomes(spark: SparkSession, spec: FeedSpec, feed_root: str, namespace: str = STAGING) -> None:
-    """Catalog entries for the staging table and its quarantine."""
-    register_table(spark, f"{namespace}.{spec.table}", staged_schema(spec), outcome_path(feed_root, ACCEPTED))
-    register_table(spark, f"{namespace}.{rejects_table(spec)}", REJECTS_SCHEMA, outcome_path(feed_root, REJECTED))
+    """Catalog names: all loaded rows as a table, the staging table and its quarantine as views of it."""
+    stored = f"{namespace}.{spec.table}_loaded"
+    register_table(spark, stored, stored_schema(spec), feed_root)
+    views = {spec.table: (staged_schema(spec).names, ACCEPTED), rejects_table(spec): (["feed", REASON, "raw_text", SOURCE_FILE], REJECTED)}
+    for name, (columns, outcome) in views.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT {', '.join(columns)} FROM {stored} WHERE {OUTCOME} = '{outcome}'")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake.plans import calendar as cal
 from auditlake.plans import star
-from auditlake.plans.staging import ingest, register_table
+from auditlake.plans.staging import check_file_names, ingest, register_table
 from auditlake.sources.feeds import FEEDS
 
 STAR_SCHEMA = "star_schema"
@@ -31,6 +31,8 @@ def _replace(spark: SparkSession, df: DataFrame, warehouse: str, table: str) ->
 
 def build_warehouse(spark: SparkSession, raw_feeds: dict[str, DataFrame], warehouse: str) -> DataFrame:
     """Ingest the three feeds, write the five models and return their row counts."""
+    for name, raw in raw_feeds.items():
+        check_file_names(raw, FEEDS[name])
     staged = {name: ingest(spark, raw_feeds[name], FEEDS[name], warehouse) for name in ("general", "financial", "tax")}
     written = {}
     written["date_dim"] = _replace(spark, cal.date_dim(spark), warehouse, "date_dim")
@@ -43,6 +45,6 @@ def build_warehouse(spark: SparkSession, raw_feeds: dict[str, DataFrame], wareho
         spark, star.financial_performance_fact(staged["financial"], reports), warehouse, "financial_performance_fact"
     )
     for name, df in written.items():
-        register_table(spark, f"{STAR_SCHEMA}.{name}", df.schema, model_path(warehouse, name), partition_column=None)
+        register_table(spark, f"{STAR_SCHEMA}.{name}", df.schema, model_path(warehouse, name))
     counts = [(name, written[name].count()) for name in MODELS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -46,8 +46,14 @@ def relative_to(spark: SparkSession, folder: str, uri):
 
 
 def relative_source_file(spark: SparkSession, folder: str):
-    """Column with the feed-relative, percent-decoded path of each row's file."""
-    return relative_to(spark, folder, F.col("_metadata.file_path"))
+    """Column with the feed-relative, percent-decoded path of each row's file.
+
+    A file that Spark wrote in parts, partitioned by ``source_file``, goes by the
+    name that its folder gives.
+    """
+    path = relative_to(spark, folder, F.col("_metadata.file_path"))
+    written = F.regexp_extract(path, f"(?:^|/){SOURCE_FILE}=([^/]+)/part-[^/]*$", 1)
+    return F.when(written == "", path).otherwise(F.url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))))
 
 
 def read_feed_csv(spark: SparkSession, folder: str, spec: FeedSpec, options: dict | None = None) -> DataFrame:

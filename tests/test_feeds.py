@@ -130,3 +130,13 @@ def test_financial_year_from_name(spark):
     )
     assert [(r.element_value, r.year) for r in accepted_rows(raw, FINANCIAL).collect()] == [(-5, 2022)]
     assert [r.reason for r in rejected_rows(raw, FINANCIAL).collect()] == ["element_value"]
+
+
+def test_reload_replaces_accepted_and_rejected_rows(spark, scratch_dir):
+    warehouse = os.path.join(scratch_dir, "wh")
+    raw = _tax_raw(spark, "2024-04/tasutud_maksud_2024_i_kvartal.csv")
+    good, bad = raw.where("county = '3'"), raw.where("county != '3'")
+    for delivery, counts in ((raw, (1, 1)), (good, (1, 0)), (bad, (0, 1)), (raw, (1, 1))):
+        assert ingest(spark, delivery, TAX, warehouse).count() == counts[0]
+        assert (spark.table("staging.tax_data").count(), spark.table("staging.tax_data_rejects").count()) == counts
+        assert spark.table("staging_tax_data").count() == counts[0]
