@@ -86,8 +86,8 @@ def drop_recurring_lines(
     then once more from the parts' templates.
     """
     docs = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
-    lines = docs.select("text_key", F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw"))
-    lines = lines.withColumn("line", F.trim(F.regexp_replace(F.regexp_replace("raw", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD), r"\s+", " "))).where("line != ''")
+    lines = docs.select("text_key", F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(F.col("raw").rlike(r"\S"))
+    lines = lines.withColumn("line", F.trim(F.regexp_replace(F.regexp_replace("raw", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD), r"\s+", " ")))
     tokens = F.split("line", " ")
     lines = lines.withColumn("leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)))
     busy = materialize(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents), "busy-leaves")
