@@ -24,7 +24,7 @@ def merge_lines(lines: list[str], depth: int, alike: float) -> list[str]:
     templates: list[list[str]] = []
     own = []
     for line in lines:
-        tokens = line.split()
+        tokens = line.split(" ")
         rest = max(1, len(tokens) - depth)
         for k, template in enumerate(templates):
             same = sum(a == b for a, b in zip(template[depth:], tokens[depth:], strict=True))
@@ -87,9 +87,11 @@ def drop_recurring_lines(
     """
     docs = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     lines = docs.select("text_key", F.explode(F.array_distinct(F.split("text", "\n"))).alias("raw")).where(F.col("raw").rlike(r"\S"))
-    lines = lines.withColumn("line", F.trim(F.regexp_replace(F.regexp_replace("raw", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD), r"\s+", " ")))
-    tokens = F.split("line", " ")
-    lines = lines.withColumn("leaf", F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth)))
+    masked = F.regexp_replace(F.regexp_replace("raw", r"(?<!\S)[^\s\d]*+\d\S*+", FIELD), r"\s+", " ")
+    plain = ~F.col("raw").rlike(r"[\d\t\x0B\f\r]") & ~F.col("raw").contains("  ")  # masking would change nothing
+    lines = lines.withColumn("line", F.trim(F.when(plain, F.col("raw")).otherwise(masked)))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    lines = lines.withColumn("leaf", F.xxhash64(spaces, F.substring_index("line", " ", depth)))
     busy = materialize(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents), "busy-leaves")
     kept = materialize(
         lines.join(busy, "leaf").select("text_key", "leaf", "n", "line", F.xxhash64("raw").alias("raw_key")), "busy-lines"

@@ -23,3 +23,12 @@ def test_repeated_rows_and_empty_table(frame):
     got = drop_recurring_lines(frame([(1, "a b"), (1, "a b"), (None, "a b")]), least_documents=2).collect()
     assert sorted((str(r.doc_id), r.text, r.n_dropped) for r in got) == [("1", "a b", 0), ("1", "a b", 0), ("None", "a b", 0)]
     assert drop_recurring_lines(frame([])).collect() == []
+
+
+def test_white_space_and_digits_are_not_part_of_a_template(frame, words):
+    forms = ["see the city  notice no {} today", "see\tthe city notice no {} today ", "see the city notice no x{}y today\r"]
+    rows = [(k, f"{words(9)}\n{forms[k % 3].format(k)}") for k in range(12)]
+    # A no-break space is part of a word.
+    rows += [(50 + k, f"{words(9)}\nsee the city notice no b\u00a0{k} today") for k in range(3)] + [(60, " "), (61, " \t")]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(frame(rows)).collect()}
+    assert got == {i: (t.split("\n")[0], 1) if i < 60 else (t, 0) for i, t in rows}
