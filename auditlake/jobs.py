@@ -14,14 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.plans import audit, financials, oversight, prediction, quality, star, taxes, warehouse
+from auditlake.plans import audit, financials, oversight, prediction, quality, reload, star, taxes, warehouse
 from auditlake.plans.context import Filings
 from auditlake.plans.staging import ingest
 from auditlake.plans.star import FINANCIAL_ELEMENTS
 from auditlake.session import warehouse_dir
 from auditlake.sources import readers
 from auditlake.sources.archive import archive_summary
-from auditlake.sources.feeds import FEEDS
+from auditlake.sources.feeds import FEED_TABLES, FEEDS
 
 
 def _ctx(spark: SparkSession, tables_dir: str) -> Filings:
@@ -122,6 +122,12 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.load_summary(_raw_feeds(_ctx(spark, tables_dir)))
 
 
+def staging_reload_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the files delivered again, in the tables named ``*_again``, would change in staging."""
+    ctx = _ctx(spark, tables_dir)
+    return reload.staging_reload_diff(_raw_feeds(ctx), {feed: ctx.table(f"{table}_again") for feed, table in FEED_TABLES.items()})
+
+
 def duplicate_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_feed_rows(_raw_feeds(_ctx(spark, tables_dir)))
 
