@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm.exact_copies import exact_copies
@@ -14,6 +14,7 @@ from auditlake.llm.piece_bpe import encode_documents
 from auditlake.llm.queries import mix_levels
 from auditlake.llm.similar_texts import similar_texts
 from auditlake.llm.source_mix import mix_sources
+from auditlake.operators.keys import asc_nulls_last, with_row_numbers
 from auditlake.session import ensure_checkpoint_dir
 
 
@@ -26,12 +27,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
-    return _one_row_each(docs, exact_copies(docs).where("kept").select("doc_id"))
+    rows = _numbered(docs)
+    kept = exact_copies(rows, id_col="_row").where("kept")
+    return _chosen(rows, kept).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by similar word shingles."""
-    return _one_row_each(docs, similar_texts(docs).where("doc_id = class_id").select("doc_id"))
+    rows = _numbered(docs)
+    kept = similar_texts(rows, id_col="_row").where("doc_id = class_id")
+    return _chosen(rows, kept).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +50,15 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return encode_documents(docs, file.read(), keep=("doc_id", "lang", "source"))
 
 
-def _one_row_each(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids, one row for each id."""
-    kept = docs.join(ids.distinct(), "doc_id", "left_semi")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) == 1
-    return kept.withColumn("first row", first).where("`first row`").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number in the order of ids, as ids may be null or repeated."""
+    order = ["doc_id", "text", *[c for c in docs.columns if c not in ("doc_id", "text")]]
+    return with_row_numbers(docs, asc_nulls_last(order), "_row")
+
+
+def _chosen(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered rows whose number is a ``doc_id`` of ``kept``."""
+    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi")
 
 
 STAGES = [
