@@ -68,6 +68,7 @@ def drop_recurring_lines(
     least_documents: int = 10,
     depth: int = 3,
     alike: float = 0.6,
+    long_line: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -78,10 +79,14 @@ def drop_recurring_lines(
     agree in at least ``alike`` of the other tokens form a template.  Lines whose template occurs in
     ``least_documents`` different texts or more are dropped.
 
+    Short lines may recur by chance, long ones do not.  A template of ``long_line`` tokens or more,
+    of which at least ``alike`` are not fields, counts from its second text on.
+    Below ``least_documents`` texts it is a passage rather than a notice, so one text keeps it.
+
     Copies of a text count as one.  Blank lines always stay.  A null text stays
     null, with nothing dropped.  Other columns are ignored.
 
-    Only leaves with enough lines are read further, which loses nothing.  Equal
+    Only leaves with enough lines or texts are read further, which loses nothing.  Equal
     lines are counted before the shuffle, and large leaves are merged in parts and
     then once more from the parts' templates.
     """
@@ -92,18 +97,27 @@ def drop_recurring_lines(
     lines = lines.withColumn("line", F.trim(F.when(plain, F.col("raw")).otherwise(masked)))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     lines = lines.withColumn("leaf", F.xxhash64(spaces, F.substring_index("line", " ", depth)))
-    busy = materialize(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents), "busy-leaves")
-    kept = materialize(
-        lines.join(busy, "leaf").select("text_key", "leaf", "n", "line", F.xxhash64("raw").alias("raw_key")), "busy-lines"
+    shared = (F.max(spaces) + 1 >= long_line) & (F.min("text_key") < F.max("text_key"))
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n"), shared.alias("shared"))
+    busy = materialize(leaves.where((F.col("n") >= least_documents) | F.col("shared")).select("leaf", "n"), "busy-leaves")
+    kept = materialize(  # shared leaves grow with the corpus, too many to broadcast
+        lines.join(busy.hint("merge"), "leaf").select("text_key", "leaf", "n", "line", F.xxhash64("raw").alias("raw_key")), "busy-lines"
     )
     part = F.pmod(F.xxhash64("line"), F.ceil(F.col("n") / PART)).cast("int")
     first = materialize(_merged(kept.select("leaf", part.alias("part"), "line").distinct(), depth, alike), "line-templates")
     again = first.select("leaf", F.lit(0).alias("part"), F.col("template").alias("line")).distinct()
     final = _merged(again, depth, alike).select("leaf", F.col("line").alias("template"), F.col("template").alias("final"))
-    final = first.join(final, ["leaf", "template"]).select("leaf", "line", F.xxhash64("leaf", "final").alias("template"))
-    known = materialize(kept.join(final, ["leaf", "line"]).select("text_key", "raw_key", "template").distinct(), "lines-with-template")
-    recurring = known.select("text_key", "template").distinct().groupBy("template").agg(F.count("*").alias("n"))
-    drop = known.join(recurring.where(F.col("n") >= least_documents), "template").groupBy("text_key").agg(F.collect_set("raw_key").alias("drop"))
+    tokens = F.split("final", " ")
+    fixed = F.size(F.filter(tokens, lambda token: token != FIELD))
+    long = (F.size(tokens) >= long_line) & (fixed >= alike * F.size(tokens))
+    final = first.join(final, ["leaf", "template"]).select("leaf", "line", F.xxhash64("leaf", "final").alias("template"), long.alias("long"))
+    known = kept.join(final, ["leaf", "line"]).select("text_key", "raw_key", "template", "long").distinct()
+    known = materialize(known, "lines-with-template")
+    recurring = known.select("text_key", "template", "long").distinct().groupBy("template", "long")
+    recurring = recurring.agg(F.count("*").alias("n"), F.min("text_key").alias("keeper"))
+    recurring = recurring.where((F.col("n") >= least_documents) | (F.col("long") & (F.col("n") > 1))).drop("long")
+    gone = (F.col("n") >= least_documents) | (F.col("text_key") != F.col("keeper"))
+    drop = known.join(recurring, "template").where(gone).groupBy("text_key").agg(F.collect_set("raw_key").alias("drop"))
     split = F.split("text", "\n")
     left = F.when(F.col("drop").isNull(), split).otherwise(F.filter(split, lambda line: ~F.array_contains("drop", F.xxhash64(line))))
     return docs.join(drop, "text_key", "left").select(

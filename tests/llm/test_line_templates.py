@@ -32,3 +32,15 @@ def test_white_space_and_digits_are_not_part_of_a_template(frame, words):
     rows += [(50 + k, f"{words(9)}\nsee the city notice no b\u00a0{k} today") for k in range(3)] + [(60, " "), (61, " \t")]
     got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(frame(rows)).collect()}
     assert got == {i: (t.split("\n")[0], 1) if i < 60 else (t, 0) for i, t in rows}
+
+
+def test_long_lines_stay_in_one_of_two_texts(frame, words):
+    passage, short = words(60), words(20)
+    numbers = [" ".join(str(k * j) for j in range(60)) for k in (3, 7)]
+    rows = [(k, f"{words(9)}\n{passage}\n{short}\n{numbers[k % 2]}") for k in range(3)]
+    rows += [(10, rows[0][1]), (20, words(9) + "\n" + words(60))]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_recurring_lines(frame(rows)).collect()}
+    without = {i: (t.replace(passage + "\n", ""), 1) for i, t in rows}
+    whole = {i for i, t in rows if got[i] == (t, 0)}
+    assert whole in ({0, 10, 20}, {1, 20}, {2, 20})
+    assert all(got[i] == without[i] for i, _ in rows if i not in whole)
