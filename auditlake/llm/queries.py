@@ -47,7 +47,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         return {**counts, "base_sha256": _sha256(base.encode()), "spans": ",".join(written)}
 
     schema = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
-    return secret_scan.scan_secrets(_table(spark, tables_dir, "documents"), summary, schema)
+    docs = _table(spark, tables_dir, "documents")
+    return secret_scan.scan_secrets(docs, summary, schema, words=secret_scan.corpus_words(docs))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

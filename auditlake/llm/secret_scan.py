@@ -36,6 +36,22 @@ COMMON_WORDS = (
     " the and for you with this that from have not are was"
 ).split()
 
+#: Longer words are not looked up.
+LONGEST_WORD = 30
+
+
+def corpus_words(docs: DataFrame, size: int = 50_000, text_col: str = "text") -> list[str]:
+    """The words that guessers try first: ``COMMON_WORDS``, then the ``size`` most frequent words of all texts.
+
+    Words are runs of 3 to ``LONGEST_WORD`` letters, in lower case.  Values in places for credentials
+    are not counted, so that no password makes itself a word.
+    """
+    text = F.lower(F.col(text_col).cast("string"))
+    text = F.when(text.rlike("|".join(_HINTS)), F.regexp_replace(text, _CONTEXT.pattern, " ")).otherwise(text)
+    counts = docs.select(F.explode(F.split(text, r"[^\p{L}\p{M}\p{N}_]+")).alias("word")).groupBy("word").count()
+    counts = counts.where(F.col("word").rlike(rf"^[\p{{L}}\p{{M}}]{{3,{LONGEST_WORD}}}$") & ~F.col("word").isin(COMMON_WORDS))
+    return COMMON_WORDS + [r.word for r in counts.orderBy(F.desc("count"), "word").limit(size).collect()]
+
 
 def log_guesses(value: str, ranks: dict[str, int]) -> float:
     """Decimal logarithm of the guesses needed for the cheapest way to put ``value`` together.
@@ -45,7 +61,6 @@ def log_guesses(value: str, ranks: dict[str, int]) -> float:
     parts, so the cheapest cut is found from left to right.
     """
     low, n = value.lower(), len(value)
-    longest = max(map(len, ranks), default=0)
     alphabet = sum(size for size, test in ((26, str.islower), (26, str.isupper), (10, str.isdigit)) if any(map(test, value)))
     alphabet += 33 * any(not c.isalnum() for c in value)
     each = math.log10(max(alphabet, 10))
@@ -54,7 +69,7 @@ def log_guesses(value: str, ranks: dict[str, int]) -> float:
     for a, b in dates:
         ends[b].append((a, math.log10(365 * 100 if b - a > 4 else 100)))
     for a in range(n):
-        for b in range(a + 3, min(n, a + longest) + 1):
+        for b in range(a + 3, min(n, a + LONGEST_WORD) + 1):
             if (rank := ranks.get(low[a:b])) is not None:
                 ends[b].append((a, math.log10(rank + 1) + (0.3 if low[a:b] != value[a:b] else 0)))
         walk = max((_walk(low, a, row) for keys in _ROWS for row in (keys, keys[::-1])), default=0)
