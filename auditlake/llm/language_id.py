@@ -110,6 +110,34 @@ def train_network(texts: list[str], labels: list[str], passes: int = 12, seed: i
     return net
 
 
+#: First and last code point of letters in many scripts, for text in no language.
+_SCRIPTS = [(0x61, 0x7A), (0x20, 0x7E), (0xC0, 0x17F), (0x370, 0x3FF), (0x400, 0x45F), (0x5D0, 0x5EA), (0x620, 0x64A), (0x900, 0x96F),
+            (0xE00, 0xE4F), (0x3040, 0x30FE), (0x4E00, 0x9FFE), (0xAC00, 0xD7A3)]
+
+
+def random_texts(count: int, seed: int) -> list[str]:
+    """Texts of random characters, each from one script, with a space at every seventh on average."""
+    draw, out = np.random.RandomState(seed), []
+    for _ in range(count):
+        low, high = _SCRIPTS[draw.randint(len(_SCRIPTS))]
+        codes = np.where(draw.rand(WINDOW) < 1 / 7, 0x20, draw.randint(low, high + 1, WINDOW))
+        out.append("".join(map(chr, codes.tolist())))
+    return out
+
+
+def train_with_limit(sample: list, seed: int) -> tuple[ByteNetwork, float]:
+    """A network that also learns random text as ``und``, and the least chance of not being that.
+
+    Every fifth window of a label is held out.  The limit lies a fifth below what all but
+    one in 200 of these reach, so that texts in the learned languages stay above it.
+    """
+    learn, held = [r for r in sample if r.n % 5], [r.text for r in sample if r.n % 5 == 0 and r.label != UNKNOWN]
+    noise = random_texts(max(1, len(learn) // len({r.label for r in learn})), seed)
+    net = train_network([r.text for r in learn] + noise, [r.label for r in learn] + [UNKNOWN] * len(noise), seed=seed)
+    known = 1 - net.predict(held)[:, net.labels.index(UNKNOWN)] if held else np.zeros(1)
+    return net, 0.8 * float(np.quantile(known, 0.005))
+
+
 def labelled_windows(docs: DataFrame, label: Column, text_col: str, per_label: int, seed: int) -> list:
     """Up to ``per_label`` rows ``(text, label)`` for each label, from random places of random texts."""
     text = F.col(text_col).cast("string")
@@ -129,6 +157,7 @@ def identify_languages(
     text_col: str = "text",
     per_label: int = 1000,
     seed: int = 0,
+    reject: bool = False,
 ) -> DataFrame:
     """One row per document: its id column, ``lang_pred`` and ``score``.
 
@@ -137,11 +166,17 @@ def identify_languages(
     is then cut into windows of a fixed number of bytes, and the label with the highest mean
     chance over all of them wins; ``score`` is that chance.
 
+    With ``reject``, texts that look like none of the labels are ``und`` with score 0 too.
+
     A null text and one without a letter are ``und`` with score 0, as is every
     text where there is nothing to learn from.  Other columns are ignored.
     """
     sample = labelled_windows(learn_from, F.col(label_col), text_col, per_label, seed)
-    net = train_network([r.text for r in sample], [r.label for r in sample], seed=seed) if sample else None
+    net, least = None, 0.0
+    if sample and reject:
+        net, least = train_with_limit(sample, seed)
+    elif sample:
+        net = train_network([r.text for r in sample], [r.label for r in sample], seed=seed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -152,6 +187,11 @@ def identify_languages(
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 if full:
                     chance = net.predict([texts[k] for k in full])
+                    if reject:
+                        other = net.labels.index(UNKNOWN)
+                        stay = 1 - chance[:, other] >= least
+                        chance[:, other] = 0
+                        full, chance = [k for k, s in zip(full, stay, strict=True) if s], chance[stay]
                     for k, best, score in zip(full, chance.argmax(axis=1), chance.max(axis=1).tolist(), strict=True):
                         names[k], scores[k] = net.labels[best], min(1.0, score)
                 yield pa.RecordBatch.from_arrays(

@@ -21,7 +21,7 @@ from auditlake.session import ensure_checkpoint_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in any language that the labels name."""
     whole = docs.select("text", F.struct("*").alias("document"))
-    found = identify_languages(whole, docs, id_col="document").where(F.col("lang_pred") != UNKNOWN)
+    found = identify_languages(whole, docs, id_col="document", reject=True).where(F.col("lang_pred") != UNKNOWN)
     return found.select("document.*")
 
 
