@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.llm import exact_copies as copies
-from auditlake.llm import language_id, line_templates, piece_bpe, secret_scan, similar_texts, source_mix, text_digest, token_files, url_rules
+from auditlake.llm import language_id, line_templates, piece_bpe, repeated_passages, secret_scan, similar_texts, source_mix, text_digest
+from auditlake.llm import token_files, url_rules
 
 #: Hosts and paths that are allowed or blocked, as ``host, path, verdict``.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -136,3 +137,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that fill half the corpus's words with sources evened out, some of them in two epochs."""
     docs = _table(spark, tables_dir, "documents")
     return source_mix.mix_sources(docs, mix_levels(), budget_share=0.5, epochs=2).select("doc_id", "epoch", "lang", "source", "n_chars")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in repeated passages of 35 words or more, and a digest of the other words."""
+    kept = repeated_passages.drop_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
