@@ -7,9 +7,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.session import materialize
+
 #: Words in the runs that stand for windows in the sketch.
 ANCHOR = 8
 #: Cells of the sketch that are merged together.
@@ -81,24 +84,30 @@ def least_places(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class _Windows:
-    """The windows of some texts: ``text``, ``at`` (first word), a 128-bit ``key`` and the place of the ``anchor``."""
+    """The windows of some texts, in order, and the anchor of each, the run of words within it that has the least hash.
+
+    Neighbouring windows mostly share their anchor; those that do form a group.
+    """
 
     def __init__(self, texts: list[str | None], width: int):
         words, counts = word_hashes(texts)
-        before = np.cumsum(counts) - counts
         each = np.maximum(counts - width + 1, 0)
         self.text = np.repeat(np.arange(len(texts)), each)
         self.at = np.arange(len(self.text)) - np.repeat(np.cumsum(each) - each, each)
-        first = before[self.text] + self.at
-        self.words, self.width, self.first = words, width, first
-        if len(first):
-            span = min(ANCHOR, width)
-            runs = _mixed(run_hashes(words[0], span))
-            self.anchor = least_places(runs, width - span + 1)[first]
-            self.runs = runs
-
-    def keys(self, chosen: np.ndarray) -> np.ndarray:
-        return run_hashes(self.words, self.width)[:, self.first[chosen]].view(np.int64)
+        first = (np.cumsum(counts) - counts)[self.text] + self.at
+        self.keys = run_hashes(words, width)[:, first]
+        span = min(ANCHOR, width)
+        runs = _mixed(run_hashes(words[0], span))
+        place = least_places(runs, width - span + 1)[first] if len(first) else first
+        self.begins = np.flatnonzero(np.diff(place, prepend=-1))
+        self.sizes = np.diff(self.begins, append=len(place))
+        self.anchors = runs[place[self.begins]]
+        self.offset = place[self.begins] - first[self.begins]
+
+    def extents(self) -> np.ndarray:
+        """128-bit hash of all words under each group; with equal ones, all windows of two groups are equal."""
+        ends = self.keys[:, self.begins] * np.uint64(_BASE) + self.keys[:, self.begins + self.sizes - 1]
+        return _mixed(ends * np.uint64(_BASE) + (self.sizes * 65_536 + self.offset).astype(np.uint64))
 
 
 def _cells(anchors: np.ndarray, width: int) -> np.ndarray:
@@ -117,33 +126,25 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = upto
 
 
-def _sketch_parts(width: int, cells: int):
-    """Sends the cells that a task's anchors fall into, by block, those that several fall into apart."""
+def _gather(anchors: Iterator[np.ndarray], cells: int, all_repeat: bool = False) -> Iterator[pa.RecordBatch]:
+    """The cells that anchors fall into, by block, and apart from them those that several fall into."""
+    held, size = [], 0
+    for part in anchors:
+        held.append(_cells(part, cells))
+        size += len(part)
+        if size >= GATHERED:
+            yield _by_block(held, all_repeat)
+            held, size = [], 0
+    if size:
+        yield _by_block(held, all_repeat)
 
-    def flush(held: list[np.ndarray]) -> pa.RecordBatch:
-        hit, counts = np.unique(np.concatenate(held, axis=1), return_counts=True)
-        blocks, begins = np.unique(hit // BLOCK, return_index=True)
-        once, more = [], []
-        for part, count in zip(np.split((hit % BLOCK).astype("<u4"), begins[1:]), np.split(counts, begins[1:]), strict=True):
-            once.append(part[count == 1].tobytes())
-            more.append(part[count > 1].tobytes())
-        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(once, pa.binary()), pa.array(more, pa.binary())], names=["block", "once", "more"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in _slices(batches):
-            windows = _Windows(batch.column(0).to_pylist(), width)
-            if len(windows.at):
-                # Neighbouring windows share most anchors; each place counts once.
-                held.append(_cells(windows.runs[np.unique(windows.anchor)], cells))
-                size += held[-1].shape[1]
-            if size >= GATHERED:
-                yield flush(held)
-                held, size = [], 0
-        if held:
-            yield flush(held)
 
-    return run
+def _by_block(held: list[np.ndarray], all_repeat: bool) -> pa.RecordBatch:
+    hit, counts = np.unique(np.concatenate(held, axis=1), return_counts=True)
+    blocks, begins = np.unique(hit // BLOCK, return_index=True)
+    parts = list(zip(np.split((hit % BLOCK).astype("<u4"), begins[1:]), np.split(all_repeat | (counts > 1), begins[1:]), strict=True))
+    once, more = ([part[repeat == kind].tobytes() for part, repeat in parts] for kind in (False, True))
+    return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(once, pa.binary()), pa.array(more, pa.binary())], names=["block", "once", "more"])
 
 
 def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,14 +170,34 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield done()
 
 
-def _likely_windows(sketch, width: int, cells: int):
-    """Keys and places of the windows whose anchor the sketch has seen more than once.
+def folded(bits: np.ndarray) -> np.ndarray:
+    """Halve the two rows of a sketch while less than a 64th of their bits are set.
+
+    Cells are anchors modulo the width, a power of two, so the halves of a row lie over each other.
+    """
+    while bits.shape[1] > 1 and np.bitwise_count(bits).sum(dtype=np.int64) * 8 < bits.size:
+        bits = np.bitwise_or(*np.split(bits, 2, axis=1))
+    return bits
+
+
+def _sketch(parts: DataFrame, cells: int) -> tuple[Broadcast, int]:
+    """Merge gathered cells into a bit for each that was hit more than once, and send them to all tasks; returns their width too."""
+    merged = parts.repartition("block").sortWithinPartitions("block").mapInArrow(_merge_sketches, "block int, bits binary")
+    bits = bytearray(-(-2 * cells // BLOCK) * BLOCK // 8)
+    for block in merged.collect():
+        bits[block["block"] * BLOCK // 8 : (block["block"] + 1) * BLOCK // 8] = block["bits"]
+    found = folded(np.frombuffer(bits, np.uint8)[: 2 * cells // 8].reshape(2, -1))
+    return parts.sparkSession.sparkContext.broadcast(found.tobytes()), found.shape[1] * 8
+
+
+def _likely(sketch: tuple[Broadcast, int], width: int, whole: bool):
+    """What the sketch has seen more than once: groups of windows with their anchor and extent, or single windows with their hash.
 
     Of equal texts a task sends two, as that already shows every window to be repeated.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, sent = np.frombuffer(sketch.value, np.uint8), {}
+        bits, cells, sent = np.frombuffer(sketch[0].value, np.uint8), sketch[1], {}
         for batch in _slices(batches):
             texts, keys, sizes = (c.to_pylist() for c in batch.columns)
             if len(sent) > 1_000_000:
@@ -186,37 +207,41 @@ def _likely_windows(sketch, width: int, cells: int):
                 if sent[key] > 2:
                     texts[k] = None
             windows = _Windows(texts, width)
-            if not len(windows.at):
+            hit = _cells(windows.anchors, cells)
+            found = ((bits[hit >> 3] >> (7 - (hit & 7)).astype(np.uint8)) & 1).all(axis=0)
+            if not found.any():
                 continue
-            hit = _cells(windows.runs[windows.anchor], cells)
-            chosen = np.flatnonzero(((bits[hit >> 3] >> (7 - (hit & 7)).astype(np.uint8)) & 1).all(axis=0))
-            if len(chosen):
-                text = windows.text[chosen]
-                columns = [*windows.keys(chosen), np.array(keys)[text], np.array(sizes, np.int32)[text], windows.at[chosen].astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "text_key", "size", "at"])
+            if whole:
+                at, count = windows.begins[found], windows.sizes[found]
+                marks = [windows.anchors[found].view(np.int64), *windows.extents()[:, found].view(np.int64)]
+            else:
+                at, count = np.flatnonzero(np.repeat(found, windows.sizes)), 1
+                marks = list(windows.keys[:, at].view(np.int64))
+            text = windows.text[at]
+            upto = (windows.at[at] + width + count - 1).astype(np.int32)
+            columns = [np.array(keys)[text], np.array(sizes, np.int32)[text], windows.at[at].astype(np.int32), upto, *marks]
+            names = ["text_key", "size", "at", "upto", *(["anchor", "a", "b"] if whole else ["a", "b"])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     return run
 
 
-def _cut(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            texts, totals, removed = [], [], []
-            for text, places in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
-                words = (text or "").encode().split()
-                totals.append(len(words))
-                if places.is_valid:
-                    edges = np.zeros(len(words) + 1, np.int32)
-                    at = places.values.to_numpy()
-                    edges[at] += 1
-                    np.subtract.at(edges, at + width, 1)
-                    words = [words[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
-                removed.append(totals[-1] - len(words))
-                texts.append(b" ".join(words).decode())
-            columns = [batch.column(1), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "n_words", "n_removed"])
-
-    return run
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text without the words that its places cover."""
+    for batch in _slices(batches):
+        texts, totals, removed = [], [], []
+        for text, places in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
+            words = (text or "").encode().split()
+            totals.append(len(words))
+            if places.is_valid:
+                edges = np.zeros(len(words) + 1, np.int32)
+                for field, step in (("at", 1), ("upto", -1)):
+                    np.add.at(edges, places.values.field(field).to_numpy(), step)
+                words = [words[k] for k in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
+            removed.append(totals[-1] - len(words))
+            texts.append(b" ".join(words).decode())
+        columns = [batch.column(1), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text", "n_words", "n_removed"])
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 35, cells: int = 1 << 28) -> DataFrame:
@@ -230,26 +255,32 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     and repeated rows count as copies.  Other columns are ignored.
 
     A first pass counts windows in a count-min sketch.  A window is counted through
-    its anchor, the run of words within it that has the least hash; equal windows have
-    equal anchors, so the sketch never shows too few.  Each task sends the cells it
-    hit, and the merged sketch takes ``cells / 4`` bytes (64 MB) whatever the corpus.
-    A second pass groups the windows that may be repeated by 128-bit hashes.  More
+    its anchor; equal windows have equal anchors, so the sketch never shows too few.
+    Each task sends the cells it hit, and the merged sketch takes at most ``cells / 4`` bytes
+    (64 MB), whatever the corpus.  A second pass groups exactly what may be repeated, by
+    128-bit hashes: first whole groups of windows that share an anchor, then single windows
+    where groups with one anchor differ, as they do at the ends of a passage.  More
     ``cells`` spare it work on large corpora and don't change the result.
     """
     text = F.col(text_col).cast("string")
     rows = docs.select(text.alias("text"), F.col(id_col).cast("long").alias("doc_id"))
-    parts = rows.select("text").mapInArrow(_sketch_parts(width, cells), "block int, once binary, more binary")
-    merged = parts.repartition("block").sortWithinPartitions("block").mapInArrow(_merge_sketches, "block int, bits binary")
-    bits = bytearray(-(-2 * cells // BLOCK) * BLOCK // 8)
-    for block in merged.collect():
-        bits[block["block"] * BLOCK // 8 : (block["block"] + 1) * BLOCK // 8] = block["bits"]
-    sketch = docs.sparkSession.sparkContext.broadcast(bytes(bits))
-
     keyed = rows.withColumn("text_key", F.xxhash64("text")).withColumn("size", F.length("text"))
-    likely = keyed.where("text is not null").select("text", "text_key", "size").mapInArrow(
-        _likely_windows(sketch, width, cells), "a long, b long, text_key long, size int, at int"
-    )
-    repeated = likely.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    places = likely.join(repeated, ["a", "b"]).groupBy("text_key", "size").agg(F.collect_set("at").alias("places"))
-    marked = keyed.join(places, ["text_key", "size"], "left").select("text", "doc_id", "places")
-    return marked.mapInArrow(_cut(width), "doc_id long, text string, n_words long, n_removed long")
+    known, parts = keyed.where("text is not null").select("text", "text_key", "size"), "block int, once binary, more binary"
+    anchors = lambda batches: _gather((_Windows(b.column(0).to_pylist(), width).anchors for b in _slices(batches)), cells)
+    sketch = _sketch(known.select("text").mapInArrow(anchors, parts), cells)
+
+    places = "text_key long, size int, at int, upto int"
+    groups = known.mapInArrow(_likely(sketch, width, True), f"{places}, anchor long, a long, b long")
+    alike = (F.min("a") == F.max("a")) & (F.min("b") == F.max("b"))
+    repeated = groups.groupBy("anchor").agg(F.count("*").alias("n"), alike.alias("alike")).where("n > 1")
+    repeated = materialize(repeated.select("anchor", "alike"), "repeated-anchors")
+    whole = groups.join(repeated.where("alike").select("anchor"), "anchor")
+
+    mixed = repeated.where("not alike").select("anchor")
+    again = lambda batches: _gather((b.column(0).to_numpy().view(np.uint64) for b in batches), cells, True)
+    single = known.mapInArrow(_likely(_sketch(mixed.mapInArrow(again, parts), cells), width, False), f"{places}, a long, b long")
+    same = single.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    found = whole.select("text_key", "size", "at", "upto").union(single.join(same, ["a", "b"]).select("text_key", "size", "at", "upto"))
+    covered = found.groupBy("text_key", "size").agg(F.collect_set(F.struct("at", "upto")).alias("places"))
+    marked = keyed.join(covered, ["text_key", "size"], "left").select("text", "doc_id", "places")
+    return marked.mapInArrow(_cut, "doc_id long, text string, n_words long, n_removed long")

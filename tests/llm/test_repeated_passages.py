@@ -55,3 +55,13 @@ def test_words_that_differ_late_have_other_hashes():
     made = ["x" * 64 + a + "y" * 63 + b for a, b in (("a", "b"), ("b", "a"))]
     hashes, counts = passages.word_hashes([" ".join(made), None, "a"])
     assert counts.tolist() == [2, 0, 1] and len(np.unique(hashes[0])) == len(np.unique(hashes[1])) == 3
+
+
+def test_folding_a_sketch_keeps_every_hit():
+    bits = np.zeros((2, 1 << 12), np.uint8)
+    hits = np.random.RandomState(1).randint(0, 8 << 12, 40)
+    for row in bits:
+        np.bitwise_or.at(row, hits >> 3, (128 >> (hits & 7)).astype(np.uint8))
+    small = passages.folded(bits)
+    width = small.shape[1] * 8
+    assert width < 8 << 12 and all(row[h % width >> 3] & 128 >> (h & 7) for row in small for h in hits)
