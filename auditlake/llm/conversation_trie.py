@@ -157,7 +157,7 @@ def _summarise(rows: list[tuple[bytes, list[dict]]], merging: bool, last: bool)
             waits = up in still_open
             above = None if waits or not node else sums[up][1]
             out.append((least, depth[node], above, members, children, leaves, saved, ends.get(node, _NO_ENDS),
-                        key.get(node), key[up] if waits else None, None, None))
+                        key.get(node), key[up] if waits else None, None, None))
     told: set[int] = set()
     for row, nodes in sorted(spines.items()):
         fields = ("depth", "members", "least", "children", "leaves", "saved", "ends")
@@ -227,7 +227,7 @@ def conversation_trie(encoded: DataFrame, shard_rows: int = 2_000) -> DataFrame:
     own = F.struct(
         (F.length("path") / TURN).cast("int").alias("depth"), "members", "least",
         zero.alias("children"), zero.alias("leaves"), zero.alias("saved"), "ends",
-    )
+    )
     rows, levels, last = distinct.select("path", F.array(own).alias("parts")), [], False
     while not last:
         count, size = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("path")), F.lit(0))).first()

@@ -23,7 +23,7 @@ def expected(conversations):
             min(convs), len(path), min(members[path[:-1]]) if path else None, len(convs), len(children[path]),
             sum(not children[p] for p in below), sum((len(members[p]) - 1) * len(p[-1][1]) for p in below if p),
             hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest(),
-        ))
+        ))
     return sorted(out, key=str)
 
 
