@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlake.llm.exact_copies import exact_copies
@@ -14,29 +15,32 @@ from auditlake.llm.piece_bpe import encode_documents
 from auditlake.llm.queries import mix_levels
 from auditlake.llm.similar_texts import similar_texts
 from auditlake.llm.source_mix import mix_sources
-from auditlake.operators.keys import asc_nulls_last, with_row_numbers
-from auditlake.session import ensure_checkpoint_dir
+from auditlake.operators.lookup import bounded_broadcast
+from auditlake.session import ensure_checkpoint_dir, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language that the labels name."""
+    """Drop documents without text in any language that the labels name; without labels, keep all.
+
+    Null and empty texts go, repeated rows are judged alike.
+    """
+    if docs.where("lang is not null and text is not null").isEmpty():
+        return docs
     whole = docs.select("text", F.struct("*").alias("document"))
     found = identify_languages(whole, docs, id_col="document", reject=True).where(F.col("lang_pred") != UNKNOWN)
     return found.select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of equal texts."""
+    """Keep the document with the smallest id of each group of equal texts, nulls last; null texts count as empty."""
     rows = _numbered(docs)
-    kept = exact_copies(rows, id_col="_row").where("kept")
-    return _chosen(rows, kept).select(docs.columns)
+    return _first_of_each(rows, exact_copies(rows, id_col="_row").select("doc_id", "keep_id")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by similar word shingles."""
+    """Keep the document with the smallest id of each group linked by similar word shingles; texts without words stay."""
     rows = _numbered(docs)
-    kept = similar_texts(rows, id_col="_row").where("doc_id = class_id")
-    return _chosen(rows, kept).select(docs.columns)
+    return _first_of_each(rows, similar_texts(rows, id_col="_row").select("doc_id", "class_id")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,14 +55,27 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, a number in the order of ids, as ids may be null or repeated."""
-    order = ["doc_id", "text", *[c for c in docs.columns if c not in ("doc_id", "text")]]
-    return with_row_numbers(docs, asc_nulls_last(order), "_row")
-
-
-def _chosen(rows: DataFrame, kept: DataFrame) -> DataFrame:
-    """The numbered rows whose number is a ``doc_id`` of ``kept``."""
-    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi")
+    """Add ``_row``, each row's place in the files it is read from, as ids may be null or repeated.
+
+    The place stays the same however often and by whichever tasks the files are read.
+    """
+    try:
+        files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    except AnalysisException:  # not read from files
+        return _numbered(materialize(docs, "documents"))
+    numbers = files.select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number"))
+    row = F.shiftleft("_number", 33) + F.col("_index")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    return placed.join(bounded_broadcast(numbers, 1_000_000), "_file").select(*docs.columns, row.alias("_row"))
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Drop all rows but one of each group; ``groups`` has the number of each row and that of its group."""
+    places = groups.toDF("_row", "_group").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = places.groupBy("_group").agg(F.min(order)["_row"].alias("_first"), F.count("*").alias("_size")).where("_size > 1")
+    dropped = places.join(first, "_group").where("_row != _first").select("_row")
+    return rows.join(dropped, "_row", "left_anti")
 
 
 STAGES = [
