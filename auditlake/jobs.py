@@ -14,14 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.plans import audit, financials, oversight, prediction, quality, reload, star, taxes, warehouse
+from auditlake.plans import audit, financials, history, oversight, prediction, quality, reload, star, taxes, updates, warehouse
 from auditlake.plans.context import Filings
 from auditlake.plans.staging import ingest
 from auditlake.plans.star import FINANCIAL_ELEMENTS
-from auditlake.session import warehouse_dir
+from auditlake.session import materialize, warehouse_dir
 from auditlake.sources import readers
 from auditlake.sources.archive import archive_summary
 from auditlake.sources.feeds import FEED_TABLES, FEEDS
+from auditlake.versions import VersionedTables
 
 
 def _ctx(spark: SparkSession, tables_dir: str) -> Filings:
@@ -353,6 +354,15 @@ def audit_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction.audit_risk_scores(prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3), 2024, 2023)
 
 
+def audit_score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prediction.score_bands(audit_prediction(spark, tables_dir))
+
+
+def audit_workload_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir)
+    return prediction.audit_workload_forecast(prediction.audit_features(ctx.tax_fact_rows, ctx.fy_report_dim, 3), ctx.entity_dim, 2024)
+
+
 # -- writing jobs ------------------------------------------------------------------------
 def build_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.build_warehouse(spark, _raw_feeds(_ctx(spark, tables_dir)), warehouse_dir(spark))
@@ -411,3 +421,48 @@ def submission_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return oversight.entity_history(_ctx(spark, tables_dir).tax)
+
+
+# -- files delivered again -----------------------------------------------------------------
+def _tables(spark: SparkSession, name: str) -> VersionedTables:
+    """New versioned tables under the warehouse."""
+    return VersionedTables(spark, f"{warehouse_dir(spark)}/{name}-{uuid.uuid4().hex}")
+
+
+def republish_after_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish audit counts, reload corrected report files, publish again, and show what became of every document."""
+    ctx, tables = _ctx(spark, tables_dir), _tables(spark, "republished")
+    collection, exported = f"{tables.root}/published", f"{tables.root}/audit_counts_csv"
+
+    def load_and_publish(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        load = tables.begin()
+        updates.stage(load, "general", raw)
+        load.publish()
+        reports = updates.staged_rows(tables, "general")
+        return audit.publish_audit_documents(spark, reports, ctx.published_counts, exported, collection), reports
+
+    earlier, _ = load_and_publish(ctx.raw("general"))
+    final, reports = load_and_publish(ctx.table("annual_reports_again"))
+    return audit.document_history(earlier, final, audit.audit_documents(audit.audit_counts(reports)))
+
+
+def _deliveries(ctx: Filings, feed: str) -> list[tuple[DataFrame, DataFrame]]:
+    """Raw rows of a feed's first and second delivery, each with its listing."""
+    again = ctx.table(f"{FEED_TABLES[feed]}_again"), ctx.table("feed_files_again")
+    return [(raw, listing.where(F.col("feed") == feed)) for raw, listing in ((ctx.raw(feed), ctx.feed_files), again)]
+
+
+def audit_counts_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit counts as they stood after each day on which report files arrived."""
+    tables = _tables(spark, "history")
+    days = lambda listing: {r["path"]: r["modified_at"].date() for r in listing.collect()}
+    history.load_history(tables, "general", [(raw, days(listing)) for raw, listing in _deliveries(_ctx(spark, tables_dir), "general")])
+    return history.audit_counts_history(tables)
+
+
+def entity_key_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lasting entity keys over all deliveries of report and tax files."""
+    ctx = _ctx(spark, tables_dir)
+    seen = [[history.sighted_codes(raw, feed, listing) for raw, listing in _deliveries(ctx, feed)] for feed in ("general", "tax")]
+    first, again = (materialize(a.union(b), "sighted-codes") for a, b in zip(*seen, strict=True))
+    return history.entity_key_register(_tables(spark, "register"), first, again, ctx.table("feed_files_again"))

@@ -44,6 +44,14 @@ def document_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     return both.select("_id", "old_value", "new_value", change.alias("change"))
 
 
+def document_history(earlier: DataFrame, final: DataFrame, computed: DataFrame) -> DataFrame:
+    """Each document of the final collection with its value in the earlier one, and whether the last run computed it."""
+    before = earlier.select("_id", F.col("value").alias("earlier_value"))
+    current = computed.select("_id", F.lit(True).alias("current"))
+    joined = final.join(before, "_id", "left").join(current, "_id", "left")
+    return joined.select("_id", "value", "earlier_value", F.coalesce("current", F.lit(False)).alias("current"))
+
+
 def upsert_documents(new: DataFrame, old: DataFrame) -> DataFrame:
     """Collection after upserting ``new`` by ``_id``: nothing is deleted."""
     untouched = old.select("_id", "value").join(new.select("_id"), "_id", "left_anti")

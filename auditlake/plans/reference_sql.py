@@ -19,14 +19,17 @@ def names() -> list[str]:
     return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
+#: Queries over both deliveries of files that came twice.
+_BOTH_DELIVERIES = {"audit_counts_history", "entity_key_register", "republish_after_reload"}
+
+
 def reference_sql(name: str) -> str:
     """Complete statement for ``name``: shared relations, then the query."""
-    base = (_DIR / "_base.sql").read_text()
-    body = (_DIR / f"{name}.sql").read_text().strip().rstrip(";")
-    return f"WITH\n{base}\nSELECT * FROM (\n{body}\n) AS result"
+    return with_shared_relations((_DIR / f"{name}.sql").read_text(), name in _BOTH_DELIVERIES)
 
 
-def with_shared_relations(body: str) -> str:
-    """Complete statement for a query body kept outside this folder."""
-    base = (_DIR / "_base.sql").read_text()
-    return f"WITH\n{base}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS result"
+def with_shared_relations(body: str, both_deliveries: bool = False) -> str:
+    """Complete statement for a query body, over the first or both deliveries of files that came twice."""
+    shared = ["_deliveries.sql"] * both_deliveries + ["_base.sql"]
+    relations = "".join((_DIR / name).read_text() for name in shared)
+    return f"WITH\n{relations}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS result"

@@ -113,8 +113,8 @@ def with_entity(rows: DataFrame, entities: DataFrame | None) -> DataFrame:
     return rows.join(entity_keys(entities), "reg_code", "inner")
 
 
-def fy_report_dim(general: DataFrame, entities: DataFrame | None, calendar: DataFrame) -> DataFrame:
-    """Each accepted report whose code is in the entity dimension, not deduplicated.
+def fy_report_dim(general: DataFrame, entities: DataFrame | None, calendar: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each accepted report whose code is in the entity dimension, not deduplicated, and the staged columns in ``keep``.
 
     ``fiscal_year_id`` is the calendar key of 1 January of the fiscal year, NULL
     outside the calendar; ``audited`` is true only for the exact label ``Jah``.
@@ -136,12 +136,13 @@ def fy_report_dim(general: DataFrame, entities: DataFrame | None, calendar: Data
         audited_flag(F.col("audited")).alias("audited"),
         "audit_type",
         "audit_decision",
+        *keep,
     )
 
 
-def tax_fact_rows(tax: DataFrame, entities: DataFrame | None, calendar: DataFrame) -> DataFrame:
+def tax_fact_rows(tax: DataFrame, entities: DataFrame | None, calendar: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tax fact without its own key: every accepted row with an entity, quarter key
-    and renamed measures; repeats and double deliveries stay."""
+    and renamed measures, then the staged columns in ``keep``; repeats and double deliveries stay."""
     from auditlake.plans.calendar import quarter_start_keys
 
     quarters = bounded_broadcast(quarter_start_keys(calendar), CALENDAR_KEYS_MAX_ROWS, 4 * calendar_years())
@@ -155,6 +156,7 @@ def tax_fact_rows(tax: DataFrame, entities: DataFrame | None, calendar: DataFram
         F.col("employee_taxes").alias("labour_taxes"),
         "revenue",
         F.col("employees").alias("nr_employees"),
+        *keep,
     )
 
 

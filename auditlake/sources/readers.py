@@ -8,6 +8,8 @@ rows (``read_table``).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +58,13 @@ def relative_source_file(spark: SparkSession, folder: str):
     return F.when(written == "", path).otherwise(F.url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))))
 
 
-def read_feed_csv(spark: SparkSession, folder: str, spec: FeedSpec, options: dict | None = None) -> DataFrame:
-    """Read every ``*.csv`` file under ``folder`` (recursively) as a raw feed.
+def literal_paths(folder: str, files: list[str]) -> list[str]:
+    """Paths of files below a folder, as patterns that match only themselves."""
+    return [f"{folder}/" + re.sub(r"([][{}*?\\])", r"\\\1", name) for name in files]
+
+
+def read_feed_csv(spark: SparkSession, folder: str, spec: FeedSpec, options: dict | None = None, files: list[str] | None = None) -> DataFrame:
+    """Read every ``*.csv`` file under ``folder`` (recursively), or only the given files, as a raw feed.
 
     Fields bind by position to ``spec``'s names, all as text.  Rows with the
     wrong number of fields keep their line in ``_corrupt_record`` so the
@@ -75,7 +82,7 @@ def read_feed_csv(spark: SparkSession, folder: str, spec: FeedSpec, options: dic
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
     )
-    df = reader.csv(folder)
+    df = reader.csv(folder if files is None else literal_paths(folder, files))
     return df.select(*spec.columns, CORRUPT, relative_source_file(spark, folder).alias(SOURCE_FILE))
 
 

@@ -9,6 +9,7 @@ import os
 import duckdb
 
 TABLES = ["annual_reports", "report_elements", "quarterly_taxes", "feed_files", "published_counts"]
+TABLES += ["annual_reports_again", "report_elements_again", "quarterly_taxes_again", "feed_files_again"]
 
 
 def duck_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
