@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.functions.flags import safe_ratio
 from auditlake.operators.keys import rank_descending
 from auditlake.plans.audit import entity_years
 from auditlake.session import materialize
@@ -74,21 +75,19 @@ def _input_columns() -> list[str]:
 
 
 def fit_audit_model(train: DataFrame):
-    """Class-weighted logistic regression on standardised inputs."""
-    rows = _model_inputs(train.where(F.col("label").isNotNull()))
-    rates = rows.agg(F.avg(F.col("label").cast("double")).alias("p")).collect()[0]["p"] or 0.5
-    rate = min(max(rates, 1e-6), 1 - 1e-6)
-    weighted = rows.withColumn("weight", F.when(F.col("label"), 0.5 / rate).otherwise(0.5 / (1 - rate))).withColumn(
-        "y", F.col("label").cast("double")
-    )
+    """Logistic regression on standardised inputs.
+
+    Both classes weigh the same as in the data, so that scores add up to about the number of audits.
+    """
+    rows = _model_inputs(train.where(F.col("label").isNotNull())).withColumn("y", F.col("label").cast("double"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=_input_columns(), outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=0.001, maxIter=100),
+            LogisticRegression(featuresCol="features", labelCol="y", regParam=0.0001, maxIter=100),
         ]
     )
-    return pipeline.fit(weighted)
+    return pipeline.fit(rows)
 
 
 def score(model, rows: DataFrame) -> DataFrame:
@@ -153,3 +152,33 @@ def audit_risk_scores(features: DataFrame, year: int = 2024, last_train_year: in
     model = fit_audit_model(labelled)
     scores = score(model, features.where(F.col("year") == year)).select("entity_id", "year", "score")
     return rank_descending(scores, "score", "rank", ["entity_id"])
+
+
+def score_bands(scores: DataFrame) -> DataFrame:
+    """Per tenth of the score: entities, their mean score, and how many and what share were audited."""
+    band = F.least(F.floor(F.col("score") * 10), F.lit(9)).cast("int")
+    counted = scores.groupBy(band.alias("band")).agg(
+        F.count("*").alias("entities"), F.avg("score").alias("mean_score"), F.count_if("label").alias("audited")
+    )
+    return counted.withColumn("audited_share", safe_ratio(F.col("audited"), F.col("entities")))
+
+
+def audit_workload_forecast(features: DataFrame, fields: DataFrame, year: int = 2024) -> DataFrame:
+    """Expected audits per field of activity in the running ``year`` and, as a test, in the year before it.
+
+    Each year's model learns only from labelled rows of the years before.  The year
+    before covers entities with a report and also says how many were audited.
+    ``fields`` gives each ``entity_id`` its ``emtak``; null is a group.
+    """
+    features = materialised(features)
+    known = features.where("label is not null")
+    years = []
+    for target, covered in ((year - 1, known), (year, features)):
+        model = fit_audit_model(known.where(F.col("year") < target))
+        years.append(score(model, covered.where(F.col("year") == target)))
+    scores = years[0].unionByName(years[1]).join(fields.select("entity_id", "emtak"), "entity_id", "left")
+    return scores.groupBy("year", "emtak").agg(
+        F.count("*").alias("entities"),
+        F.sum("score").alias("expected_audits"),
+        F.when(F.col("year") < year, F.count_if("label")).alias("audits"),
+    )

@@ -95,6 +95,26 @@ def test_audit_prediction_laws(spark, tables):
         assert m["auroc"] >= 0.75
 
 
+def test_scores_can_be_taken_at_face_value(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    bands = jobs.audit_score_calibration(spark, tables).collect()
+    entities, audited = sum(r.entities for r in bands), sum(r.audited for r in bands)
+    mean = sum(r.mean_score * r.entities for r in bands) / entities
+    assert audited >= 200 and abs(mean - audited / entities) <= audited / entities / 5
+    assert all(abs(r.mean_score - r.audited_share) <= 0.1 for r in bands if r.entities >= 200)
+    assert sum(r.audited for r in bands if r.band >= 3) >= audited / 3
+
+
+def test_workload_forecast_adds_up(spark, tables):
+    rows = jobs.audit_workload_forecast(spark, tables).collect()
+    features = jobs.audit_features(spark, tables)
+    for year, covered in ((2023, features.where("year = 2023 and label is not null")), (2024, features.where("year = 2024"))):
+        part = [r for r in rows if r.year == year]
+        assert sum(r.entities for r in part) == covered.count() and all(0 <= r.expected_audits <= r.entities for r in part)
+        assert [r.audits for r in part] == [None] * len(part) if year == 2024 else sum(r.audits for r in part) == covered.where("label").count()
+    assert len({(r.year, r.emtak) for r in rows}) == len(rows)
+
+
 def test_audit_prediction_by_k_laws(spark, tables):
     rows = jobs.audit_prediction_by_k(spark, tables).collect()
     assert [r.k for r in rows] == [1, 2, 3]
