@@ -57,7 +57,8 @@ def fixed_threshold_effect(required: DataFrame, latest_tax: DataFrame, limits: D
     year = limits.select(F.col("fiscal_year").cast("int").alias("fiscal_year"), "price_index", "audit_revenue", "audit_assets", "audit_employees")
     rows = rows.join(year, "fiscal_year").join(latest_tax.select("reg_code", "emtak"), "reg_code", "left")
     # Both sides times 100, so that the raised limit stays a whole number.
-    raised = [F.col(m) * 100 > F.col(f"audit_{m}") * F.col("price_index") for m in ("revenue", "assets")]
+    wide = lambda name: F.col(name).cast("decimal(19,0)")
+    raised = [wide(m) * 100 > wide(f"audit_{m}") * F.col("price_index") for m in ("revenue", "assets")]
     indexed = _count([*raised, F.col("employees") > F.col("audit_employees")]) >= 2
     counted = rows.withColumn("indexed", indexed).groupBy("fiscal_year", "emtak").agg(
         F.count("*").alias("entities"),

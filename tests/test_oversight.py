@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from auditlake.plans import oversight
 
 GENERAL = "report_id string, reg_code string, fiscal_year int, period_end date, submission_date date, audited string"
@@ -22,6 +24,8 @@ def test_required_audits(spark):
                               ("c", 2020, 500, None, None, 1, None, False), ("d", 1999, None, None, None, None, None, False)]
     fields = spark.createDataFrame([("a", "TRADE")], "reg_code string, emtak string")
     assert rows(oversight.fixed_threshold_effect(required, fields, limits)) == [(2020, "TRADE", 1, 1, 0, 1, 1.0, 1)]
+    huge = required.withColumn("revenue", F.lit(10**18)).withColumn("assets", F.lit(10**18))
+    assert [r.indexed_entities for r in oversight.fixed_threshold_effect(huge, fields, limits).where("emtak = 'TRADE'").collect()] == [1]
 
 
 def test_delay_and_backlog(spark):
