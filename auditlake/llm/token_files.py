@@ -25,19 +25,20 @@ class TextTokenizer:
 
     The split pattern of such tokenizers starts a new token at a space before a
     character that isn't white space, so texts are cut there and the ids of the
-    words remembered.  Names of special tokens in a text are ordinary text.
+    words remembered.  The name of a special token in a text stands for that token.
+    White space before it is split in another way, so there is no cut before its first letter.
     """
 
     def __init__(self, definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        special = {token.content.encode()[0] for token in self.tokenizer.get_added_tokens_decoder().values()}
+        self.uncut = _MAYBE_SPACE | np.isin(np.arange(256), list(special))
         self.encode = WordMemo(self._starts, self._encode_new, (end,))
 
-    @staticmethod
-    def _starts(data: np.ndarray) -> np.ndarray:
+    def _starts(self, data: np.ndarray) -> np.ndarray:
         out = np.zeros(len(data), bool)
-        out[:-1] = (data[:-1] == 0x20) & ~_MAYBE_SPACE[data[1:]]
+        out[:-1] = (data[:-1] == 0x20) & ~self.uncut[data[1:]]
         return out
 
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ def read(name):
 @pytest.fixture(scope="module")
 def odd_texts():
     draw = random.Random(2)
-    parts = [" ", " ", "\n", "\t", " ", "　", "▁", "a", "the", "ing", "é", "日", "😀", "<s>", "<0x41>", "'s", "1", ".", "\x00"]
+    parts = [" ", " ", "\n", "\t", " ", "　", "▁", "a", "the", "ing", "é", "日", "😀", "<s>", "<0x41>", "<|endoftext|>", "'s", "1", ".", "\x00"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 14))) for _ in range(4000)]
     return [None, "", "x" * 3000, " " * 200, "<|endoftext|> a", *texts]
 
@@ -44,7 +44,6 @@ def test_documents_are_encoded(frame, odd_texts):
 def test_byte_tokens_match_the_library(odd_texts):
     definition = read("byte_bpe_50k.json").decode()
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
     want = [library.encode(t or "", add_special_tokens=False).ids + [0] for t in odd_texts]
     assert TextTokenizer(definition, 0).encode(odd_texts).to_pylist() == want
 
@@ -55,7 +54,6 @@ def test_token_files_hold_all_ids_in_order(spark, frame, odd_texts, encoding):
     rows = [(3 * k % 401, t) for k, t in enumerate(odd_texts[:401])]
     path = write_token_files(frame(rows), definition, encoding=encoding, page_rows=20)
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
     at, want = 0, {}
     for i, t in sorted(rows):
         ids = library.encode(t or "", add_special_tokens=False).ids + [0]
