@@ -130,7 +130,7 @@ def from_warehouse(spark: SparkSession, warehouse: str, tables_dir: str | None =
     analyses that read the raw feeds or listings directly.
     """
     from auditlake.plans.staging import read_staged, staging_path
-    from auditlake.plans.warehouse import model_path
+    from auditlake.plans.warehouse import read_star_schema
 
     ctx = Filings(spark, tables_dir)
 
@@ -138,19 +138,11 @@ def from_warehouse(spark: SparkSession, warehouse: str, tables_dir: str | None =
         spec = FEEDS[feed]
         return read_staged(spark, staging_path(warehouse, spec.table), spec)
 
-    def model(name: str) -> DataFrame:
-        return spark.read.parquet(model_path(warehouse, name))
-
     built = {
         "general": staged("general"),
         "financial": staged("financial"),
         "tax": staged("tax"),
-        "date_dim": model("date_dim"),
-        "entity_dim": model("entity_dim"),
-        "fy_report_dim": model("fy_report_dim"),
-        "tax_fact": model("tax_fact"),
-        "financial_performance_fact": model("financial_performance_fact"),
-    }
+    } | read_star_schema(spark, warehouse)
     built["tax_fact_rows"] = built["tax_fact"].drop("tax_data_id")
     built |= {"reports_by_code": built["fy_report_dim"], "taxes_by_code": built["tax_fact_rows"], "fields_by_code": built["entity_dim"]}
     built["financial_rows"] = built["financial_performance_fact"].drop("financial_performance_id")

@@ -1,8 +1,9 @@
-"""The monthly job: three feeds in, star schema out.
+"""The full build: three feeds in, star schema out.
 
 Staging is written first (see ``staging.ingest``); the models are then built
-from the staged tables, each written with ``overwrite`` so a run replaces
-earlier contents, and named in the catalog as ``star_schema.<table>``.  The entity dimension is written once and read back for
+from the staged tables, each in a new folder.  Only when all five are complete do
+they count, together: a build that breaks off leaves the last one in use.  The catalog then
+names them ``star_schema.<table>``.  The entity dimension is written once and read back for
 the report dimension and the tax fact, which therefore share its keys.
 """
 
@@ -14,19 +15,22 @@ from auditlake.plans import calendar as cal
 from auditlake.plans import star
 from auditlake.plans.staging import check_file_names, ingest, register_table
 from auditlake.sources.feeds import FEEDS
+from auditlake.versions import VersionedTables
 
 STAR_SCHEMA = "star_schema"
 MODELS = ["date_dim", "entity_dim", "fy_report_dim", "tax_fact", "financial_performance_fact"]
 
 
-def model_path(warehouse: str, table: str, namespace: str = STAR_SCHEMA) -> str:
-    return f"{warehouse}/{namespace}.db/{table}"
+def star_schema(spark: SparkSession, warehouse: str) -> VersionedTables:
+    """The stored star schema of a warehouse."""
+    return VersionedTables(spark, f"{warehouse}/{STAR_SCHEMA}.db")
 
 
-def _replace(spark: SparkSession, df: DataFrame, warehouse: str, table: str) -> DataFrame:
-    path = model_path(warehouse, table)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def read_star_schema(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
+    """The five tables of the last complete build."""
+    tables = star_schema(spark, warehouse)
+    files = tables.latest()["files"]
+    return {name: spark.read.parquet(f"{tables.root}/{name}/{files[name][name]}") for name in MODELS}
 
 
 def build_warehouse(spark: SparkSession, raw_feeds: dict[str, DataFrame], warehouse: str) -> DataFrame:
@@ -34,17 +38,20 @@ def build_warehouse(spark: SparkSession, raw_feeds: dict[str, DataFrame], wareho
     for name, raw in raw_feeds.items():
         check_file_names(raw, FEEDS[name])
     staged = {name: ingest(spark, raw_feeds[name], FEEDS[name], warehouse) for name in ("general", "financial", "tax")}
-    written = {}
-    written["date_dim"] = _replace(spark, cal.date_dim(spark), warehouse, "date_dim")
-    entities = _replace(spark, star.entity_dim(staged["general"], staged["tax"]), warehouse, "entity_dim")
-    written["entity_dim"] = entities
-    reports = _replace(spark, star.fy_report_dim(staged["general"], entities, written["date_dim"]), warehouse, "fy_report_dim")
-    written["fy_report_dim"] = reports
-    written["tax_fact"] = _replace(spark, star.tax_fact(staged["tax"], entities, written["date_dim"]), warehouse, "tax_fact")
-    written["financial_performance_fact"] = _replace(
-        spark, star.financial_performance_fact(staged["financial"], reports), warehouse, "financial_performance_fact"
-    )
-    for name, df in written.items():
-        register_table(spark, f"{STAR_SCHEMA}.{name}", df.schema, model_path(warehouse, name))
-    counts = [(name, written[name].count()) for name in MODELS]
+    load, folders = star_schema(spark, warehouse).begin(), {}
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        folders[name] = load.replace_whole(name, rows)
+        return spark.read.parquet(folders[name])
+
+    dates = write("date_dim", cal.date_dim(spark))
+    entities = write("entity_dim", star.entity_dim(staged["general"], staged["tax"]))
+    reports = write("fy_report_dim", star.fy_report_dim(staged["general"], entities, dates))
+    write("tax_fact", star.tax_fact(staged["tax"], entities, dates))
+    write("financial_performance_fact", star.financial_performance_fact(staged["financial"], reports))
+    load.publish()
+    written = read_star_schema(spark, warehouse)
+    for name, rows in written.items():
+        register_table(spark, f"{STAR_SCHEMA}.{name}", rows.schema, folders[name])
+    counts = [(name, rows.count()) for name, rows in written.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
