@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.plans import audit, financials, history, oversight, prediction, quality, reload, star, taxes, updates, warehouse
+from auditlake.plans import audit, financials, history, oversight, prediction, quality, reload, share_periods, star, taxes, updates, warehouse
 from auditlake.plans.context import Filings
 from auditlake.plans.staging import ingest
 from auditlake.plans.star import FINANCIAL_ELEMENTS
@@ -236,6 +236,10 @@ def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.table_preview(_ctx(spark, tables_dir).fy_report_dim, 20)
 
 
+def audit_share_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return share_periods.audit_share_periods(audit_trend(spark, tables_dir), audit_by_activity(spark, tables_dir))
+
+
 # -- tax analyses ------------------------------------------------------------------------
 def tax_totals_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taxes.tax_totals_by_quarter(_ctx(spark, tables_dir).taxes_by_code)
