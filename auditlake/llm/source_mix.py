@@ -12,9 +12,14 @@ SLOT_BITS = 12
 
 
 def word_count(text: Column) -> Column:
-    """Words between single spaces, at least one: a text's size where no tokenizer has run."""
+    """Words between single spaces, at least one: a text's size where no tokenizer has run.
+
+    Thai, Lao, Japanese and Chinese have no spaces; there two letters count as a word.
+    """
     text = F.coalesce(text.cast("string"), F.lit(""))
-    return (F.length(text) - F.length(F.translate(text, " ", "")) + 1).cast("long")
+    spaces = F.length(text) - F.length(F.translate(text, " ", ""))
+    letters = F.length(F.regexp_replace(text, r"[^\u0E00-\u0EFF\u3040-\u30FF\u3400-\u9FFF]++", ""))
+    return (spaces + 1 + F.floor(letters / 2)).cast("long")
 
 
 def _node(levels: list[Column]) -> Column:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from auditlake.llm.source_mix import leaf_budgets, mix_sources
+from auditlake.llm.source_mix import leaf_budgets, mix_sources, word_count
 
 
 def shares(children, budget):
@@ -64,3 +64,8 @@ def test_whole_corpus_and_odd_tables(spark, docs):
     assert sample(docs.where("false"), budget_share=0.5).collect() == []
     odd = spark.createDataFrame([(1, None, None, None), (1, None, None, None), (None, "", "en", "x")], "doc_id long, text string, lang string, source string")
     assert sample(odd, budget_share=1.0).count() == 3
+
+
+def test_words_of_scripts_without_spaces(spark):
+    texts = spark.createDataFrame([("a b  c",), ("",), (None,), ("世界人権宣言 x",), ("été über",)], "text string")
+    assert [r[0] for r in texts.select(word_count(F.col("text"))).collect()] == [4, 1, 1, 5, 2]
