@@ -10,16 +10,30 @@ _DRAW = np.random.RandomState(20)
 _BYTE = _DRAW.randint(0, 2**63, 256, dtype=np.uint64)
 _INSIDE = np.array([b >= 128 or chr(b).isalnum() or chr(b) == "_" for b in range(256)])
 _BYTE[~_INSIDE] = 0
+#: First bytes of the letters of Japanese and Chinese, which take three bytes each.
+_UNSPACED = np.isin(np.arange(256), range(0xE3, 0xEA))
 #: Odd factors for the place of a byte in its word.
 _PLACE = _DRAW.randint(0, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
 
+def _unspaced_letters(data: np.ndarray) -> np.ndarray:
+    """Where letters start of scripts that are written without spaces: Japanese, Chinese, Thai and Lao."""
+    south = np.flatnonzero(data[:-1] == 0xE0)
+    south = south[(data[south + 1] >= 0xB8) & (data[south + 1] <= 0xBB)]
+    return np.concatenate([np.flatnonzero(_UNSPACED[data]), south])
+
+
 def _word_hashes(texts: list[str | None]) -> list[np.ndarray]:
     """64-bit hashes of every text's words, in order."""
     raw = [(t or "").lower().encode() for t in texts]
     data = np.frombuffer(b" ".join([b"", *raw]), np.uint8)
     inside = _INSIDE[data]
-    starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    begins = inside[1:] & ~inside[:-1]
+    alone = _unspaced_letters(data)
+    begins[alone - 1] = True
+    after = alone[alone + 3 < len(data)] + 3
+    begins[after - 1] |= inside[after]
+    starts = np.flatnonzero(begins) + 1
     ends = np.cumsum([len(r) + 1 for r in raw])
     cuts = np.searchsorted(starts, ends)
     if not len(starts):
@@ -34,7 +48,7 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's runs of ``words`` words.
 
     Words are runs of ASCII letters, digits, underscores and any other
-    non-ASCII characters, in lower case.  A text with fewer words has one
+    non-ASCII characters, in lower case; in scripts without spaces each letter is a word.  A text with fewer words has one
     shingle of all of them; a text without words, or a null, has none.
     """
     out = []

@@ -1,5 +1,6 @@
 import re
 
+from auditlake.llm.shingles import shingle_sets
 from auditlake.llm.similar_texts import SLICE, fewest_matches, similar_texts
 
 
@@ -54,3 +55,13 @@ def test_repeated_rows_and_empty_table(frame):
 def test_no_full_match_is_ever_dropped():
     need = fewest_matches(0.8, 1e-6, 16, 8)
     assert need == sorted(need) and all(m < 16 * (k + 1) for k, m in enumerate(need))
+
+
+def test_scripts_without_spaces(frame):
+    japanese = "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。人間は、理性と良心とを授けられており"
+    thai = "มนุษย์ทั้งหลายเกิดมามีอิสระและเสมอภาคกันในเกียรติศักดิ์และสิทธิต่างมีเหตุผลและมโนธรรม"
+    rows = [(1, japanese), (2, japanese[:-1] + "う"), (3, thai), (4, thai + "ก"), (5, japanese[:20]), (6, "世"), (7, "")]
+    got = {r.doc_id: (r.class_id, r.n_links) for r in similar_texts(frame(rows)).collect()}
+    assert got == {1: (1, 1), 2: (1, 1), 3: (3, 1), 4: (3, 1), 5: (5, 0), 6: (6, 0), 7: (7, 0)}
+    sets = shingle_sets(["a世b c", "a 世 b c", "éa c", "éac"], 2)
+    assert len(sets[0]) == 3 and (sets[0] == sets[1]).all() and [len(s) for s in sets[2:]] == [1, 1]
