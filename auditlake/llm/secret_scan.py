@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -56,8 +57,8 @@ def corpus_words(docs: DataFrame, size: int = 50_000, text_col: str = "text") ->
 def log_guesses(value: str, ranks: dict[str, int]) -> float:
     """Decimal logarithm of the guesses needed for the cheapest way to put ``value`` together.
 
-    The value is cut into listed words, dates, repeats, keyboard walks and
-    stretches found only by trying all characters.  Guesses multiply over the
+    The value is cut into listed words, dates, repeats of up to ``LONGEST_WORD`` letters,
+    keyboard walks and stretches found only by trying all characters.  Guesses multiply over the
     parts, so the cheapest cut is found from left to right.
     """
     low, n = value.lower(), len(value)
@@ -75,11 +76,12 @@ def log_guesses(value: str, ranks: dict[str, int]) -> float:
         walk = max((_walk(low, a, row) for keys in _ROWS for row in (keys, keys[::-1])), default=0)
         if walk >= 3:
             ends[a + walk].append((a, math.log10(50 * walk)))
-    run = 1
-    for b in range(1, n + 1):
-        run = run + 1 if b > 1 and low[b - 1] == low[b - 2] else 1
-        if run >= 3:
-            ends[b].append((b - run, each + math.log10(run)))
+    for period in range(1, min(LONGEST_WORD, n // 2) + 1):
+        run = 0  # letters that repeat what stands one period before them
+        for b in range(period + 1, n + 1):
+            run = run + 1 if low[b - 1] == low[b - 1 - period] else 0
+            if run >= max(period, 2):
+                ends[b].append((b - run, math.log10(run * period)))
     cost = [0.0] * (n + 1)
     for b in range(1, n + 1):
         cost[b] = min([cost[b - 1] + each, *[cost[a] + c + 0.3 for a, c in ends[b]]])
@@ -107,9 +109,10 @@ def find_secrets(text: str | None, ranks: dict[str, int], least: float = 10.0) -
     low = text.lower()
     if any(hint in low for hint in _HINTS):
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
-        taken = list(found)
+        starts, ends = [a for _, a, _ in found], [b for *_, b in found]
         for m in _CONTEXT.finditer(text):
-            inside = any(a < m.end(1) and m.start(1) < b for _, a, b in taken)
+            before = bisect_left(starts, m.end(1))  # finds don't overlap, so only the last of these can reach the value
+            inside = before and m.start(1) < ends[before - 1]
             if not inside and log_guesses(m[1], ranks) >= least:
                 found.append(("guess", *m.span(1)))
     if "AKIA" in text:
