@@ -10,7 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,6 @@ from pyspark.sql import functions as F
 CHANGE, NEVER = -4.0, -14.0
 #: Log-likelihood per column below which a repair isn't worth proposing.
 LEAST = -5.0
-#: A field of a column: its text and kind.
-Field = tuple[str | None, str]
 
 
 def field_kind(text: Column) -> Column:
@@ -46,33 +46,80 @@ def learn_columns(rows: DataFrame, columns: list[str], values: int = 200) -> lis
     return learned
 
 
-def align(fields: list[Field], joined: list[Field], learned: list[dict[str, float]]) -> list[str | None] | None:
-    """The most likely texts of all columns, or None if no way of laying the fields against them is likely.
+def align(own: np.ndarray, joined: np.ndarray, absent: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Lay lines of one length against the columns in the most likely way.
 
-    ``joined`` has each field put together with the next.  Works from the last column to the first: ``best[f]`` is
-    the best way to fill the columns seen so far with the fields from ``f`` on.
+    ``own`` has the log-likelihood of each field in each column, by line, field and column, ``joined`` that of each
+    field put together with the next, and ``absent`` that of each column without a field.  Returns the log-likelihood
+    of every line and how many fields each of its columns takes: 0, 1 or 2.  Works from the last column
+    to the first: ``best[:, f]`` is the best way to fill the columns seen so far with the fields from ``f`` on.
     """
-    fit = lambda column, field: max(column.get(f"={field[0]}", NEVER), column.get(field[1], NEVER))
-    best: list[tuple[float, tuple | None]] = [(-math.inf, None)] * len(fields) + [(0.0, None)]
-    for column in reversed(learned):
-        absent = CHANGE + column.get("none", NEVER)
-        row = []
-        for f in range(len(fields) + 1):
-            ways = [(best[f][0] + absent, (None, best[f][1]))]
-            if f < len(fields):
-                ways.append((best[f + 1][0] + fit(column, fields[f]), (fields[f][0], best[f + 1][1])))
-            if f + 1 < len(fields) and joined[f][0] is not None:
-                ways.append((best[f + 2][0] + CHANGE + fit(column, joined[f]), (joined[f][0], best[f + 2][1])))
-            row.append(max(ways, key=lambda way: way[0]))
+    lines, fields, columns = own.shape
+    best = np.full((lines, fields + 1), -np.inf)
+    best[:, fields] = 0.0
+    taken = np.zeros((lines, columns, fields + 1), np.int8)
+    for c in reversed(range(columns)):
+        row = best + absent[c]
+        for count, scores in ((1, best[:, 1:] + own[:, :, c]), (2, best[:, 2:] + CHANGE + joined[:, :, c])):
+            better = scores > row[:, : scores.shape[1]]
+            row[:, : scores.shape[1]][better] = scores[better]
+            taken[:, c, : scores.shape[1]][better] = count
         best = row
-    score, chain = best[0]
-    if score < LEAST * len(learned):
-        return None
-    out = []
-    while chain is not None:
-        out.append(chain[0])
-        chain = chain[1]
-    return out
+    at, counts = np.zeros(lines, np.int64), np.zeros((lines, columns), np.int8)
+    for c in range(columns):
+        counts[:, c] = taken[np.arange(lines), c, at]
+        at += counts[:, c]
+    return best[:, 0], counts
+
+
+#: Kinds by number: numbers of each length, then the others.
+KINDS = [*(f"number {n}" for n in range(10)), "upper case", "mixed case", "none"]
+
+
+def field_kinds(texts: pa.StringArray) -> np.ndarray:
+    """``field_kind`` of whole arrays, as positions in ``KINDS``."""
+    bare = pc.utf8_trim(texts, " ")
+    numbers = pc.match_substring_regex(bare, "^[+-]?[0-9]+([.][0-9]+)?$")
+    # The capital form of this letter is two letters, which utf8_upper leaves out.
+    upper = pc.and_(pc.equal(pc.utf8_upper(texts), texts), pc.invert(pc.match_substring(texts, "\u00df")))
+    words = pc.if_else(upper, KINDS.index("upper case"), KINDS.index("mixed case"))
+    kinds = pc.if_else(numbers, pc.min_element_wise(pc.utf8_length(bare), 9).cast(pa.int64()), words)
+    return pc.fill_null(kinds, KINDS.index("none")).to_numpy(zero_copy_only=False)
+
+
+class _Scores:
+    """The log-likelihood of fields in every column, looked up for whole arrays."""
+
+    def __init__(self, learned: list[dict[str, float]]):
+        texts = sorted({key for column in learned for key in column if key.startswith("=")})
+        self.known = pa.array([key[1:] for key in texts], pa.string())
+        # The last row is for all texts that no column often has.
+        self.by_text = np.array([*([c.get(key, NEVER) for c in learned] for key in texts), [NEVER] * len(learned)])
+        self.by_kind = np.array([[c.get(kind, NEVER) for c in learned] for kind in KINDS])
+
+    def of(self, texts: pa.StringArray) -> np.ndarray:
+        found = pc.fill_null(pc.index_in(texts, value_set=self.known), -1).to_numpy(zero_copy_only=False)
+        return np.maximum(self.by_text[found], self.by_kind[field_kinds(texts)])
+
+
+def _repaired(lines: pa.ListArray, scores: _Scores, absent: list[float]) -> list[pa.Array]:
+    """The proposed texts of every column for a batch of lines, all null where no way of laying out a line is likely."""
+    sizes, fields = pc.fill_null(pc.list_value_length(lines), 0).to_numpy(zero_copy_only=False), lines.flatten()
+    joined = pc.binary_join_element_wise(fields[:-1], fields[1:], " ")
+    own_scores, joined_scores = scores.of(fields), scores.of(joined)
+    joined_scores[joined.is_null().to_numpy(zero_copy_only=False)] = -np.inf
+    starts = np.cumsum(sizes) - sizes
+    # Positions in the fields followed by the joined ones; -1 is null.
+    source = np.full((len(sizes), len(absent)), -1, np.int64)
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        first = starts[alike][:, None]
+        likelihood, counts = align(own_scores[first + np.arange(size)], joined_scores[first + np.arange(max(size - 1, 0))], absent)
+        at = first + np.cumsum(counts, axis=1) - counts
+        chosen = np.where(counts == 1, at, np.where(counts == 2, len(fields) + at, -1))
+        source[alike] = np.where((likelihood >= LEAST * len(absent))[:, None], chosen, -1)
+    texts = pa.concat_arrays([fields, joined])
+    return [texts.take(pa.array(source[:, c], mask=source[:, c] < 0)) for c in range(len(absent))]
 
 
 def repair_lines(lines: DataFrame, learned: list[dict[str, float]], columns: list[str], fields_col: str = "fields") -> DataFrame:
@@ -82,20 +129,14 @@ def repair_lines(lines: DataFrame, learned: list[dict[str, float]], columns: lis
     All are null where there is no likely repair.  Other columns stay.
     """
     keep = [c for c in lines.columns if c != fields_col]
-    described = lambda text: F.struct(text.alias("text"), field_kind(text).alias("kind"))
-    fields = F.col(fields_col)
-    pairs = F.arrays_zip(F.slice(fields, 1, F.greatest(F.size(fields) - 1, F.lit(0))).alias("a"), F.slice(fields, 2, F.greatest(F.size(fields), F.lit(0))).alias("b"))
-    joined = F.transform(pairs, lambda p: described(F.concat(p["a"], F.lit(" "), p["b"])))
-    prepared = lines.select(F.transform(fields, described).alias("_fields"), joined.alias("_joined"), *keep)
+    prepared = lines.select(fields_col, *keep)
+    absent = [CHANGE + column.get("none", NEVER) for column in learned]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = _Scores(learned)
         for batch in batches:
-            rows = []
-            for own, pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found = align([(f["text"], f["kind"]) for f in own or []], [(f["text"], f["kind"]) for f in pair or []], learned)
-                rows.append(found or [None] * len(columns))
-            texts = [pa.array([row[k] for row in rows], pa.string()) for k in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[2:], *texts], names=[*keep, *columns])
+            texts = _repaired(batch.column(0), scores, absent)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *texts], names=[*keep, *columns])
 
     schema = lines.select(*keep, *[F.lit(None).cast("string").alias(c) for c in columns]).schema
     return prepared.mapInArrow(run, schema)

@@ -1,6 +1,10 @@
 """Broken lines laid against their columns; all rows are made up for the test."""
 
-from auditlake.operators.repair import learn_columns, repair_lines
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from auditlake.operators.repair import KINDS, align, field_kind, field_kinds, learn_columns, repair_lines
 
 COLUMNS = ["code", "name", "kind", "mark", "amount"]
 
@@ -23,3 +27,17 @@ def test_split_and_missing_fields_are_put_right(spark):
         1: ("10000999", "New Firm Ltd", "Company", "yes", "55"), 2: ("10000999", "New Firm", "Trust fund", None, "55"),
         3: ("10000999", "New Firm", "Company", None, "55"), 4: ("10000999", "New Firm", "Company", "yes", "55"), 5: none, 6: none, 7: none,
     }
+
+
+def test_kinds_of_whole_arrays_are_those_learned(spark):
+    texts = ["12", " 7.5 ", "-123456789012", "ÕÄ", "Õä", "Stra\u00dfe", "STRA\u00dfE", "", " ", "1 2", None]
+    learned = spark.createDataFrame([(t,) for t in texts], "t string").select(field_kind(F.col("t"))).collect()
+    assert [KINDS[k] for k in field_kinds(pa.array(texts))] == [r[0] for r in learned]
+
+
+def test_many_lines_are_laid_out_at_once():
+    own, joined = np.full((50_000, 3, 2), -14.0), np.full((50_000, 2, 2), -14.0)
+    own[:, 2, 1] = joined[:, 0, 0] = own[::2, 0, 0] = joined[::2, 1, 1] = -1.0
+    joined[::2, 0, 0] = -9.0
+    likelihood, counts = align(own, joined, [-18.0, -18.0])
+    assert set(likelihood) == {-6.0} and counts[:2].tolist() == [[1, 2], [2, 1]] and (counts.reshape(-1, 4) == counts[:2].ravel()).all()
