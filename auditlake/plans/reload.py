@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.operators.validate import ACCEPTED, OUTCOME, selected_rows, validated_rows
+from auditlake.operators.validate import ACCEPTED, OUTCOME, selected_files, validated_rows
 from auditlake.sources.feeds import FEEDS, SOURCE_FILE, FeedSpec
 
 #: Fields by which a corrected row is recognised as the same record.
@@ -21,13 +21,13 @@ def feed_reload_diff(loaded: DataFrame, again: DataFrame, spec: FeedSpec) -> Dat
     rows pair off one to one.  Of the rest, old and new rows with the same record
     key pair off as changed, and what is left was removed or added.
     """
-    files = selected_rows(again).select(SOURCE_FILE).distinct()
+    files = selected_files(again)
     accepted = F.col(OUTCOME) == ACCEPTED
 
     def counted(raw: DataFrame, old: int) -> DataFrame:
         # The fields of rejected rows mean nothing, so all of a file's rejects count as equal.
         fields = [F.when(accepted, F.col(c)).alias(c) for c in spec.columns]
-        return validated_rows(raw, spec).select(SOURCE_FILE, OUTCOME, *fields, F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+        return validated_rows(raw, spec, files).select(SOURCE_FILE, OUTCOME, *fields, F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
 
     rows = counted(loaded.join(files, SOURCE_FILE, "left_semi"), 1).unionByName(counted(again, 0))
     equal = rows.groupBy(SOURCE_FILE, OUTCOME, *spec.columns).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
