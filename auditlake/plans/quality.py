@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from auditlake.functions.periods import financial_year, tax_year_quarter
 from auditlake.operators.lookup import bounded_broadcast
 from auditlake.operators.validate import outcome_counts, rejected_rows
+from auditlake.session import materialize
 from auditlake.sources.feeds import FEEDS, SOURCE_FILE
 from auditlake.sources.readers import source_files
 
 # A feed listing names files, not rows; it is broadcast only below this size.
 LISTING_MAX_ROWS = 1_000_000
+# Hashes of repeated lines, 8 bytes each, are broadcast below this many.
+REPEATED_MAX_ROWS = 5_000_000
 
 
 def file_name_periods(listing: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ def repeated_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
     """
     row_hash = F.xxhash64(*[F.col(c) for c in columns])
     hashed = raw.select(*columns).withColumn("_h", row_hash)
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("_h")
+    counted = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    repeated = bounded_broadcast(materialize(counted.select("_h"), "repeated-lines"), REPEATED_MAX_ROWS)
     candidates = hashed.join(repeated, "_h", "left_semi")
     groups = candidates.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1)
