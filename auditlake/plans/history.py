@@ -11,7 +11,7 @@ from auditlake.operators.keys import with_row_numbers
 from auditlake.operators.validate import ACCEPTED, OUTCOME, accepted_rows, validated_rows
 from auditlake.plans.staging import check_file_names, stored_schema
 from auditlake.sources.feeds import FEEDS, SOURCE_FILE
-from auditlake.versions import FILE, VersionedTables
+from auditlake.versions import FILE, VersionedTables, written_folder
 
 
 def load_history(tables: VersionedTables, feed: str, deliveries: list[tuple[DataFrame, dict[str, date]]]) -> None:
@@ -40,7 +40,7 @@ def audit_counts_history(tables: VersionedTables) -> DataFrame:
     spark, spec = tables.spark, FEEDS["general"]
     current = [(load["about"]["day"], folder) for load in tables.loads() for folder in load["files"].get(spec.table, {}).values() if folder]
     rows = tables.read_versions(spec.table, stored_schema(spec)).where(F.col(OUTCOME) == ACCEPTED)
-    counts = rows.groupBy("folder", "fiscal_year", "audited").agg(F.count("*").alias("count"))
+    counts = rows.groupBy("written", "fiscal_year", "audited").agg(F.count("*").alias("count")).withColumn("folder", written_folder(F.col("written")))
     loads = spark.createDataFrame(current, "day string, folder string")
     return loads.join(counts, "folder").groupBy(F.to_date("day").alias("loaded_on"), "fiscal_year", "audited").agg(F.sum("count").alias("count"))
 
