@@ -161,9 +161,10 @@ def feed_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def element_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     financial = _ctx(spark, tables_dir).financial
     names = [e for e, _ in FINANCIAL_ELEMENTS]
-    counted = financial.groupBy("year", "element_eng").agg(
-        F.count(F.lit(1)).alias("line_items"), F.count_distinct("report_id").alias("reports")
-    )
+    # Most reports have an element once, so counting ahead of the shuffle would only fill the memory of the tasks that read.
+    key = ["year", "element_eng", "report_id"]
+    by_report = financial.repartition(*key).groupBy(*key).agg(F.count(F.lit(1)).alias("line_items"))
+    counted = by_report.groupBy("year", "element_eng").agg(F.sum("line_items").alias("line_items"), F.count("report_id").alias("reports"))
     return counted.withColumn("mapped", F.coalesce(F.col("element_eng").isin(names), F.lit(False)))
 
 
