@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from auditlake import jobs
+from auditlake.sources import readers
+from auditlake.sources.feeds import FINANCIAL
 
 NAME = "2021_report_elements.csv"
 
@@ -17,6 +19,15 @@ def line_items(spark, rows=400):
     )
 
 
+def test_names_of_delivered_files_are_worked_out_once_per_file(spark, scratch_dir, monkeypatch):
+    line_items(spark).write.partitionBy("source_file").csv(f"{scratch_dir}/landing", sep=";")
+    real, per_row = readers.relative_source_file, F.raise_error(F.lit("worked out for a row")).cast("string")
+    calls = []
+    monkeypatch.setattr(readers, "relative_source_file", lambda *args: per_row if calls.append(args) or len(calls) > 1 else real(*args))
+    rows = readers.read_feed_csv(spark, f"{scratch_dir}/landing", FINANCIAL, {"header": "false"})
+    assert {tuple(r) for r in rows.groupBy("source_file").count().collect()} == {(NAME, 400)}
+
+
 def test_element_coverage_groups_nothing_before_rows_are_dealt_out(spark, scratch_dir):
     line_items(spark).write.parquet(f"{scratch_dir}/report_elements.parquet")
     coverage = jobs.element_coverage(spark, scratch_dir)
