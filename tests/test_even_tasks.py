@@ -1,8 +1,12 @@
 """Work stays even over tasks, and is done once per file, however many rows a file has."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from auditlake import jobs
+from auditlake.plans.staging import staging_path, write_outcomes
+from auditlake.operators.validate import validated_rows
 from auditlake.sources import readers
 from auditlake.sources.feeds import FINANCIAL
 
@@ -19,6 +23,17 @@ def line_items(spark, rows=400):
     )
 
 
+def parts(folder):
+    return list(Path(folder).rglob(f"file={NAME}/part-*"))
+
+
+def test_a_large_file_is_staged_by_the_tasks_that_read_it(spark, scratch_dir):
+    path = staging_path(scratch_dir, FINANCIAL.table)
+    write_outcomes(validated_rows(line_items(spark), FINANCIAL), path)
+    assert len(parts(path)) == 4
+    assert spark.read.parquet(path).count() == 400
+
+
 def test_names_of_delivered_files_are_worked_out_once_per_file(spark, scratch_dir, monkeypatch):
     line_items(spark).write.partitionBy("source_file").csv(f"{scratch_dir}/landing", sep=";")
     real, per_row = readers.relative_source_file, F.raise_error(F.lit("worked out for a row")).cast("string")
