@@ -24,7 +24,7 @@ def load_history(tables: VersionedTables, feed: str, deliveries: list[tuple[Data
     spec, arrived = FEEDS[feed], []
     for raw, days in deliveries:
         check_file_names(raw, spec)
-        folders = tables.write(spec.table, validated_rows(raw, spec).withColumn(FILE, F.col(SOURCE_FILE)))
+        folders = tables.write(spec.table, validated_rows(raw, spec).withColumn(FILE, F.col(SOURCE_FILE)), scanned=True)
         arrived += [(day, number, name, folders.get(name)) for number, (name, day) in enumerate(days.items()) if name.endswith(".csv")]
     for day in sorted({a[0] for a in arrived}):
         load = tables.begin()

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from auditlake import jobs
 from auditlake.plans.staging import staging_path, write_outcomes
+from auditlake.plans.updates import stage
 from auditlake.operators.validate import validated_rows
 from auditlake.sources import readers
 from auditlake.sources.feeds import FINANCIAL
+from auditlake.versions import VersionedTables
 
 NAME = "2021_report_elements.csv"
 
@@ -34,6 +36,12 @@ def test_a_large_file_is_staged_by_the_tasks_that_read_it(spark, scratch_dir):
     assert spark.read.parquet(path).count() == 400
 
 
+def test_an_update_stages_a_large_file_by_the_tasks_that_read_it(spark, scratch_dir):
+    load = VersionedTables(spark, scratch_dir).begin()
+    assert stage(load, "financial", line_items(spark)) == {NAME}
+    assert len(parts(f"{scratch_dir}/{FINANCIAL.table}")) == 4
+
+
 def test_names_of_delivered_files_are_worked_out_once_per_file(spark, scratch_dir, monkeypatch):
     line_items(spark).write.partitionBy("source_file").csv(f"{scratch_dir}/landing", sep=";")
     real, per_row = readers.relative_source_file, F.raise_error(F.lit("worked out for a row")).cast("string")
